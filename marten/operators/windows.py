@@ -13,44 +13,25 @@ def share_within(value: str, partition: Sequence[str]) -> Column:
     return F.col(value) / F.sum(value).over(Window.partitionBy(*partition))
 
 
-def running_totals(df: DataFrame, by: Sequence[str], ts: str, value: str | None = None) -> DataFrame:
-    """Per ``(by, ts)``: running row count and running sum of ``value`` up to and including ``ts``.
-
-    A plain window partitioned only by ``by`` would run each group in one task.
-    Instead the running totals are taken within ``(by, day)`` and each day's
-    offset -- the running total of earlier days, computed on a per-day table
-    whose size is bounded by the calendar -- is added back.
+def running_totals(df: DataFrame, by: Sequence[str], ts: str, measures: Sequence[str]) -> DataFrame:
+    """Per ``(by, ts)``: running sums ``cum_<m>`` of additive ``measures`` over rows at or before ``ts``.
+
+    A window partitioned only by ``by`` (say, two experiment arms) would run
+    each group in a single task.  Instead the running sums are taken within
+    ``(by, day)`` and each day's offset -- the running total of earlier days,
+    computed on a per-day table bounded by the calendar -- is added back.
+    NULL measures count as 0.
     """
-    day = F.to_date(F.col(ts))
-    v = F.col(value) if value is not None else F.lit(None).cast("double")
-    per_ts = df.groupBy(*by, ts).agg(
-        F.count(F.lit(1)).alias("__n"),
-        F.sum(v).alias("__s"),
-        F.count(v).alias("__c"),
-    ).withColumn("__day", day)
+    per_ts = df.groupBy(*by, ts).agg(*[F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in measures]) \
+        .withColumn("__day", F.to_date(F.col(ts)))
     w_in_day = Window.partitionBy(*by, "__day").orderBy(ts).rowsBetween(Window.unboundedPreceding, 0)
-    per_ts = per_ts.select(
-        "*",
-        F.sum("__n").over(w_in_day).alias("__rn"),
-        F.sum("__s").over(w_in_day).alias("__rs"),
-        F.sum("__c").over(w_in_day).alias("__rc"),
-    )
-    per_day = per_ts.groupBy(*by, "__day").agg(
-        F.sum("__n").alias("__dn"), F.sum("__s").alias("__ds"), F.sum("__c").alias("__dc"))
-    w_days = Window.partitionBy(*by).orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_day.select(
-        *by, "__day",
-        F.coalesce(F.sum("__dn").over(w_days), F.lit(0)).alias("__on"),
-        F.coalesce(F.sum("__ds").over(w_days), F.lit(0.0)).alias("__os"),
-        F.coalesce(F.sum("__dc").over(w_days), F.lit(0)).alias("__oc"),
-    )
-    j = per_ts.join(offsets, [*by, "__day"])
-    cum_c = F.col("__oc") + F.col("__rc")
-    return j.select(
-        *by, ts,
-        (F.col("__on") + F.col("__rn")).alias("cum_rows"),
-        F.when(cum_c > 0, F.col("__os") + F.coalesce(F.col("__rs"), F.lit(0.0))).alias("cum_value"),
-    )
+    within = per_ts.select(*by, ts, "__day", *[F.sum(m).over(w_in_day).alias(f"__r_{m}") for m in measures])
+    per_day = per_ts.groupBy(*by, "__day").agg(*[F.sum(m).alias(m) for m in measures])
+    w_prev = Window.partitionBy(*by).orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_day.select(*by, "__day",
+                             *[F.coalesce(F.sum(m).over(w_prev), F.lit(0)).alias(f"__o_{m}") for m in measures])
+    j = within.join(offsets, [*by, "__day"])
+    return j.select(*by, ts, *[(F.col(f"__o_{m}") + F.col(f"__r_{m}")).alias(f"cum_{m}") for m in measures])
 
 
 def suffix_duplicates(df: DataFrame, col: str, order: Sequence[Column | str]) -> DataFrame:
