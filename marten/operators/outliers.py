@@ -77,32 +77,40 @@ def trim(df: DataFrame, rules: Sequence[TrimRule], limits: DataFrame | None = No
 
 
 def box_stats(df: DataFrame, col: str) -> DataFrame:
-    """Quartiles (linear), 1.5 x IQR fences, whiskers and outlier counts for ``col``.
+    """Quartiles (linear), 1.5 x IQR fences, whiskers and outlier counts for ``col`` (one row)."""
+    return box_stats_many(df, [col]).drop("column_name")
 
-    Two passes: one aggregate for the quartiles, then one for whiskers and
-    counts against the broadcast one-row fences.
+
+def box_stats_many(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Box-plot statistics for several columns, one row per ``column_name``.
+
+    The columns are unpivoted once into ``(column_name, x)``; one grouped
+    aggregate gives the quartiles, and a second, against the broadcast fences
+    (one row per column), gives whiskers and counts.  NULLs are ignored.
     """
-    x = F.col(col)
-    q = df.agg(F.percentile(x, [0.25, 0.75]).alias("__q")).select(
-        F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("q3"))
-    q = q.select("q1", "q3", (F.col("q3") - F.col("q1")).alias("iqr"))
+    pairs = [x for c in cols for x in (F.lit(c), F.col(c).cast("double"))]
+    long = df.select(F.stack(F.lit(len(cols)), *pairs).alias("column_name", "__x")) \
+        .filter(F.col("__x").isNotNull())
+    q = long.groupBy("column_name").agg(F.percentile("__x", [0.25, 0.75]).alias("__q")).select(
+        "column_name", F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("q3"))
+    q = q.select("*", (F.col("q3") - F.col("q1")).alias("iqr"))
     q = q.select("*", (F.col("q3") + 1.5 * F.col("iqr")).alias("upper_fence"),
                  (F.col("q1") - 1.5 * F.col("iqr")).alias("lower_fence"))
-    j = df.select(x.alias("__x")).crossJoin(F.broadcast(q))
     v = F.col("__x")
-    stats = j.groupBy("q1", "q3", "iqr", "upper_fence", "lower_fence").agg(
+    stats = long.join(F.broadcast(q), "column_name").groupBy("column_name").agg(
         F.min(F.when(v >= F.col("lower_fence"), v)).alias("whisker_low"),
         F.max(F.when(v <= F.col("upper_fence"), v)).alias("whisker_high"),
         F.count_if(v > F.col("upper_fence")).alias("above"),
         F.count_if(v < F.col("lower_fence")).alias("below"),
         F.count_if(v < 0).alias("negatives"),
     )
-    # an empty input still yields one row of NULL quartiles and zero counts
-    return q.join(stats, ["q1", "q3", "iqr", "upper_fence", "lower_fence"], "left").select(
-        "q1", "q3", "iqr", "upper_fence", "lower_fence", "whisker_low", "whisker_high",
-        F.coalesce("above", F.lit(0)).alias("above"),
-        F.coalesce("below", F.lit(0)).alias("below"),
-        F.coalesce("negatives", F.lit(0)).alias("negatives"),
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    # a column without values still yields a row of NULL quartiles and zero counts
+    return names.join(q, "column_name", "left").join(stats, "column_name", "left").select(
+        "column_name", "q1", "q3", "iqr", "upper_fence", "lower_fence", "whisker_low", "whisker_high",
+        F.coalesce("above", F.lit(0)).cast("long").alias("above"),
+        F.coalesce("below", F.lit(0)).cast("long").alias("below"),
+        F.coalesce("negatives", F.lit(0)).cast("long").alias("negatives"),
     )
 
 

@@ -22,13 +22,18 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SQRT2 = math.sqrt(2.0)
-_erf = np.frompyfunc(math.erf, 1, 1)
 _NODES, _WEIGHTS = np.polynomial.legendre.leggauss(64)
 
 
 def _cdf(x: np.ndarray) -> np.ndarray:
-    return 0.5 * (1.0 + _erf(np.asarray(x, dtype=float) / _SQRT2).astype(float))
+    """Standard normal distribution function, vectorised (Abramowitz and Stegun 26.2.17)."""
+    x = np.asarray(x, dtype=float)
+    ax = np.abs(x)
+    t = 1.0 / (1.0 + 0.2316419 * ax)
+    poly = t * (0.319381530 + t * (-0.356563782 + t * (1.781477937 + t * (-1.821255978 + t * 1.330274429))))
+    upper = np.exp(-ax * ax / 2) / math.sqrt(2 * math.pi) * poly
+    upper = np.where(np.isinf(ax), 0.0, upper)
+    return np.where(x >= 0, 1.0 - upper, upper)
 
 
 def _edges(n: int) -> np.ndarray:

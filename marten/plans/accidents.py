@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marten.operators.outliers import box_stats, long_tail
+from marten.operators.outliers import box_stats_many, long_tail
 from marten.operators.phik import phik_matrix
 
 ACCIDENT_COLUMNS = ("id", "datetime", "category", "weather", "light", "road_conditions",
@@ -69,13 +69,7 @@ def injury_compare(prepared: DataFrame, dims: Sequence[str] = COMPARE_DIMENSIONS
 
 def count_box_stats(prepared: DataFrame, cols: Sequence[str] = ("participants_count", "injured_count")) -> DataFrame:
     """Box-plot statistics for each count column, one row per column."""
-    out = None
-    for c in cols:
-        part = box_stats(prepared, c).select(F.lit(c).alias("column_name"), "*")
-        out = part if out is None else out.unionByName(part)
-    return out.select("column_name", *[F.col(c).cast("double") if c in (
-        "q1", "q3", "iqr", "upper_fence", "lower_fence", "whisker_low", "whisker_high") else F.col(c)
-        for c in out.columns if c != "column_name"])
+    return box_stats_many(prepared, cols)
 
 
 def phik_associations(prepared: DataFrame, cols: Sequence[str] = PHIK_COLUMNS,
