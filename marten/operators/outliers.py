@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marten.functions import cut, percentile_disc
+from marten.functions import cut
+from marten.operators.quantiles import exact_quantiles
 
 
 @dataclass(frozen=True)
@@ -28,21 +29,23 @@ class TrimRule:
 def trim_limits(df: DataFrame, rules: Sequence[TrimRule], approx_accuracy: int | None = None) -> DataFrame:
     """One row of percentile limits, named ``<col>_lo`` / ``<col>_hi``.
 
-    Exact limits use ``percentile_disc``; with ``approx_accuracy`` the
+    Exact limits are discrete percentiles computed by
+    :func:`marten.operators.quantiles.exact_quantiles`; with ``approx_accuracy`` the
     Greenwald-Khanna sketch ``percentile_approx`` is used instead, whose
     buffer size is fixed by the accuracy rather than by the data.
     """
-    aggs = []
-    for r in rules:
-        for side, p in (("lo", r.lo), ("hi", r.hi)):
-            if p is None:
-                continue
-            if approx_accuracy is None:
-                a = percentile_disc(r.col, p)
-            else:
-                a = F.percentile_approx(r.col, p, approx_accuracy)
-            aggs.append(a.alias(f"{r.col}_{side}"))
-    return df.agg(*aggs)
+    wanted = [(r.col, side, p) for r in rules for side, p in (("lo", r.lo), ("hi", r.hi)) if p is not None]
+    if approx_accuracy is not None:
+        return df.agg(*[F.percentile_approx(c, p, approx_accuracy).alias(f"{c}_{side}") for c, side, p in wanted])
+    cols = list(dict.fromkeys(c for c, _, _ in wanted))
+    fracs = sorted({p for _, _, p in wanted})
+    pairs = [x for c in cols for x in (F.lit(c), F.col(c).cast("double"))]
+    long = df.select(F.stack(F.lit(len(cols)), *pairs).alias("column_name", "value"))
+    q = exact_quantiles(long, "value", fracs, by=["column_name"], method="disc")
+    return q.agg(*[
+        F.max(F.when(F.col("column_name") == c, F.col("q")[fracs.index(p)])).alias(f"{c}_{side}")
+        for c, side, p in wanted
+    ])
 
 
 def trim_condition(rules: Sequence[TrimRule], limits_prefix: str = "") -> F.Column:
@@ -91,8 +94,8 @@ def box_stats_many(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     pairs = [x for c in cols for x in (F.lit(c), F.col(c).cast("double"))]
     long = df.select(F.stack(F.lit(len(cols)), *pairs).alias("column_name", "__x")) \
         .filter(F.col("__x").isNotNull())
-    q = long.groupBy("column_name").agg(F.percentile("__x", [0.25, 0.75]).alias("__q")).select(
-        "column_name", F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("q3"))
+    q = exact_quantiles(long, "__x", [0.25, 0.75], by=["column_name"]).select(
+        "column_name", F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3"))
     q = q.select("*", (F.col("q3") - F.col("q1")).alias("iqr"))
     q = q.select("*", (F.col("q3") + 1.5 * F.col("iqr")).alias("upper_fence"),
                  (F.col("q1") - 1.5 * F.col("iqr")).alias("lower_fence"))
@@ -117,10 +120,11 @@ def box_stats_many(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def flag_outliers(df: DataFrame, by: str, col: str, flag: str = "is_outlier") -> DataFrame:
     """Flag rows strictly above their group's ``q3 + 1.5 * (q3 - q1)``; no lower fence.
 
-    The per-group quartiles are one grouped aggregate joined back on the group.
+    The per-group quartiles (exact, spread over tasks even for a huge group)
+    are joined back on the group.
     """
-    fences = df.groupBy(by).agg(F.percentile(col, [0.25, 0.75]).alias("__q")).select(
-        by, (F.col("__q")[1] + 1.5 * (F.col("__q")[1] - F.col("__q")[0])).alias("__upper"))
+    fences = exact_quantiles(df, col, [0.25, 0.75], by=[by]).select(
+        by, (F.col("q")[1] + 1.5 * (F.col("q")[1] - F.col("q")[0])).alias("__upper"))
     return (
         df.join(fences, df[by].eqNullSafe(fences[by]), "left")
         .drop(fences[by])

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marten.operators.quantiles import exact_quantiles
+
 
 def _stack(pairs: Sequence[tuple[str, Sequence[Column]]], names: Sequence[str]) -> Column:
     """``stack`` expression turning one wide row into one row per pair."""
@@ -74,28 +76,24 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 def describe(df: DataFrame, cols: Sequence[str], table_name: str | None = None) -> DataFrame:
     """Count, mean, sample deviation, min, linear quartiles and max per column.
 
-    Values are taken as doubles over the non-NULL rows.  Quartiles are exact
-    (``percentile`` keeps a counter per distinct value, merged map-side).
+    Values are taken as doubles over the non-NULL rows.  One wide aggregate
+    gives the moments; the quartiles are exact and come from one
+    distributed quantile pass over the unpivoted columns.
     """
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(f"`{c}`").cast("double")
-        aggs += [
-            F.count(x).alias(f"n{i}"),
-            F.avg(x).alias(f"mean{i}"),
-            F.stddev_samp(x).alias(f"std{i}"),
-            F.min(x).alias(f"min{i}"),
-            F.percentile(x, [0.25, 0.5, 0.75]).alias(f"q{i}"),
-            F.max(x).alias(f"max{i}"),
-        ]
+        aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"std{i}"),
+                 F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}")]
     wide = df.agg(*aggs)
-    pairs = [
-        (c, [F.col(f"n{i}"), F.col(f"mean{i}"), F.col(f"std{i}"), F.col(f"min{i}"),
-             F.col(f"q{i}")[0], F.col(f"q{i}")[1], F.col(f"q{i}")[2], F.col(f"max{i}")])
-        for i, c in enumerate(cols)
-    ]
-    out = wide.select(_stack(pairs, ["column_name", "n", "mean", "std", "min",
-                                     "q25", "q50", "q75", "max"]))
+    pairs = [(c, [F.col(f"n{i}"), F.col(f"mean{i}"), F.col(f"std{i}"), F.col(f"min{i}"), F.col(f"max{i}")])
+             for i, c in enumerate(cols)]
+    moments = wide.select(_stack(pairs, ["column_name", "n", "mean", "std", "min", "max"]))
+    long = df.select(_stack([(c, [F.col(f"`{c}`").cast("double")]) for c in cols], ["column_name", "value"]))
+    q = exact_quantiles(long, "value", [0.25, 0.5, 0.75], by=["column_name"])
+    out = moments.join(q, "column_name", "left").select(
+        "column_name", "n", "mean", "std", "min",
+        F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), "max")
     if table_name is not None:
         out = out.select(F.lit(table_name).alias("table_name"), "*")
     return out
