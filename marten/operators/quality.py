@@ -64,13 +64,18 @@ def duplicate_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.withColumn("__n", F.count(F.lit(1)).over(w)).filter("__n > 1").drop("__n")
 
 
-def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Keep the first row per key in ``order``; NULL keys are equal.
+def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keep the first row per key in ascending ``order``; NULL keys are equal.
 
-    ``order`` must end in a unique column so the pick is deterministic.
+    ``order`` must end in a unique column so the pick is deterministic.  The
+    pick is an aggregate (``min_by``), so each task keeps one candidate per
+    key before the shuffle and a key holding a third of the rows costs no
+    more than any other.
     """
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1").drop("__rn")
+    cols = df.columns
+    rank = F.struct(*[F.col(o) for o in order])
+    first = df.groupBy(*keys).agg(F.min_by(F.struct(*[F.col(f"`{c}`") for c in cols]), rank).alias("__r"))
+    return first.select(*[F.col("__r").getField(c).alias(c) for c in cols])
 
 
 def describe(df: DataFrame, cols: Sequence[str], table_name: str | None = None) -> DataFrame:
@@ -103,19 +108,18 @@ def low_cardinality(df: DataFrame, limit: int = 15, cols: Sequence[str] | None =
     """Values (with row counts) of text columns having at most ``limit`` distinct non-NULL values.
 
     The columns are unpivoted into ``(column_name, value)`` and counted in one
-    aggregation; a window over the small per-value result counts values per
-    column.
+    aggregation.  The number of values per column is a second aggregate (one
+    row per column, broadcast back), so a column with millions of values is
+    never gathered into one task.
     """
     cols = list(cols) if cols is not None else [c for c, t in df.dtypes if t == "string"]
     pairs = [(c, [F.col(f"`{c}`")]) for c in cols]
     long = df.select(_stack(pairs, ["column_name", "value"])).filter(F.col("value").isNotNull())
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
-    w = Window.partitionBy("column_name")
-    return (
-        counts.withColumn("__values", F.count(F.lit(1)).over(w))
-        .filter(F.col("__values") <= limit)
-        .drop("__values")
-    )
+    small = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("__values")) \
+        .filter(F.col("__values") <= limit).select("column_name")
+    # one row per input column
+    return counts.join(F.broadcast(small), "column_name", "left_semi")
 
 
 def pk_violations(df: DataFrame, key: str, check: str = "primary_key") -> DataFrame:

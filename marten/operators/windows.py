@@ -34,12 +34,31 @@ def running_totals(df: DataFrame, by: Sequence[str], ts: str, measures: Sequence
     return j.select(*by, ts, *[(F.col(f"__o_{m}") + F.col(f"__r_{m}")).alias(f"cum_{m}") for m in measures])
 
 
-def suffix_duplicates(df: DataFrame, col: str, order: Sequence[Column | str]) -> DataFrame:
-    """Make repeated values unique: the first stays, later ones get ``_1``, ``_2`` in ``order``."""
-    w = Window.partitionBy(col).orderBy(*order)
-    n = F.row_number().over(w) - 1
-    return df.withColumn(
+def suffix_duplicates(df: DataFrame, col: str, order: Sequence[str], block: Column | None = None) -> DataFrame:
+    """Make repeated values unique: the first stays, later ones get ``_1``, ``_2`` in ``order``.
+
+    With ``block`` -- a coarse column that never decreases along ``order``,
+    such as the input partition of a row id -- rows are numbered within
+    ``(value, block)`` and offset by the counts of earlier blocks, so a value
+    repeated in a third of all rows is numbered by many tasks, not one.
+    """
+    if block is None:
+        w = Window.partitionBy(col).orderBy(*order)
+        n = F.row_number().over(w) - 1
+        return df.withColumn(
+            col,
+            F.when(F.col(col).isNull() | (n == 0), F.col(col))
+            .otherwise(F.concat(F.col(col), F.lit("_"), n.cast("string"))),
+        )
+    b = df.withColumn("__blk", block)
+    sizes = b.groupBy(col, "__blk").agg(F.count(F.lit(1)).alias("__k"))
+    earlier = Window.partitionBy(col).orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(col, "__blk", F.coalesce(F.sum("__k").over(earlier), F.lit(0)).alias("__off"))
+    within = Window.partitionBy(col, "__blk").orderBy(*order)
+    numbered = b.join(offsets, [col, "__blk"]).withColumn(
+        "__n", F.col("__off") + F.row_number().over(within) - 1)
+    n = F.col("__n")
+    return numbered.withColumn(
         col,
-        F.when(F.col(col).isNull() | (n == 0), F.col(col))
-        .otherwise(F.concat(F.col(col), F.lit("_"), n.cast("string"))),
-    )
+        F.when(n == 0, F.col(col)).otherwise(F.concat(F.col(col), F.lit("_"), n.cast("string"))),
+    ).drop("__blk", "__off", "__n")

@@ -200,3 +200,22 @@ def test_attrition(spark, sf_dir, clean_pair):
     r = st.startup_attrition(spark, sf_dir).first()
     assert r.rows_after == len(clean_pair[1])
     assert r.rows_lost == r.rows_before - r.rows_after
+
+
+def test_suffix_duplicates_in_blocks(spark):
+    from marten.operators.windows import suffix_duplicates
+    from pyspark.sql import functions as F
+    rows = [("a", i) for i in range(7)] + [("b", 100), ("a", 200)]
+    df = spark.createDataFrame(rows, "name string, r long").repartition(3)
+    plain = {r.r: r.name for r in suffix_duplicates(df, "name", ["r"]).collect()}
+    blocked = {r.r: r.name for r in suffix_duplicates(df, "name", ["r"], block=F.floor(F.col("r") / 3)).collect()}
+    assert plain == blocked
+    assert plain[0] == "a" and plain[6] == "a_6" and plain[200] == "a_7" and plain[100] == "b"
+
+
+def test_keep_first_ignores_row_order(spark):
+    from marten.operators.quality import keep_first
+    rows = [("k", None, 3, "x"), ("k", None, 1, "y"), ("j", 1, 2, "z")]
+    df = spark.createDataFrame(rows, "a string, b int, r int, v string").repartition(2)
+    got = sorted((r.a, r.v) for r in keep_first(df, ["a", "b"], ["r"]).collect())
+    assert got == [("j", "z"), ("k", "y")]
