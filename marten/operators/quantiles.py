@@ -6,9 +6,10 @@ holding a third of the rows is sorted by one task.  Here the work is spread:
 
 1. rows are counted per distinct ``(group, value)`` (partial aggregation
    runs map-side);
-2. values are cut into blocks at approximate quantile boundaries of the
-   whole column (a bounded list of ``blocks - 1`` cut points), so every
-   block holds about ``1 / blocks`` of the distinct values of any group;
+2. the distinct values are cut into blocks at approximate quantile
+   boundaries (a one-row sketch of ``blocks - 1`` cut points, read from the
+   same shuffle output, broadcast), so every block holds about
+   ``1 / blocks`` of the distinct values of any group;
 3. each block's total, summed over earlier blocks of its group, gives the
    block's offset (a table of at most ``groups x blocks`` rows);
 4. running counts inside each ``(group, block)`` plus the offset give every
@@ -16,6 +17,7 @@ holding a third of the rows is sorted by one task.  Here the work is spread:
    values at the wanted ranks.
 
 The result is exact; the approximate cut points only balance the work.
+The plan is lazy and reads the input once.
 """
 
 from __future__ import annotations
@@ -23,7 +25,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,9 +49,10 @@ def exact_quantiles(df: DataFrame, col: str, fracs: Sequence[float], by: Sequenc
     vals = df.select(*by, F.col(col).cast("double").alias(_V)).filter(F.col(_V).isNotNull() & ~F.isnan(_V))
     counts = vals.groupBy(*by, _V).agg(F.count(F.lit(1)).alias(_C))
     probs = [i / blocks for i in range(1, blocks)]
-    cuts = sorted({x for x in vals.approxQuantile(_V, probs, 1.0 / (4 * blocks)) if x == x})
-    splits = [float("-inf"), *cuts, float("inf")]
-    blocked = Bucketizer(splits=splits, inputCol=_V, outputCol=_B).transform(counts)
+    cuts = counts.agg(F.percentile_approx(_V, probs, 4 * blocks).alias("__cuts"))
+    # one row of blocks - 1 cut points; a value's block is the number of cuts at or below it
+    blocked = counts.crossJoin(F.broadcast(cuts)).select(
+        *by, _V, _C, F.size(F.filter(F.col("__cuts"), lambda c: c <= F.col(_V))).alias(_B))
     per_block = blocked.groupBy(*by, _B).agg(F.sum(_C).alias("__s"))
     earlier = Window.partitionBy(*by).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_block.select(

@@ -8,6 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Settings the jobs are designed for: adaptive execution re-plans joins from
+# runtime sizes (switching to a broadcast only below the threshold), splits
+# skewed join partitions and coalesces small shuffle partitions.  Set them
+# when building the session; size shuffle partitions and file splits to the
+# cluster (about 128-256 MB per task).
+SCALE_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.parquet.filterPushdown": "true",
+}
+
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored as ``<base_dir>/<name>.parquet``."""
