@@ -13,29 +13,37 @@ from pyspark.sql import functions as F
 from marten.session import read_table
 
 
-def _purchases(purchases: DataFrame) -> DataFrame:
-    return purchases.dropDuplicates(["purchase_id"]).filter(F.col("event_dt").isNotNull())
+def _purchases(purchases: DataFrame, key: str = "purchase_id", ts: str = "event_dt") -> DataFrame:
+    return purchases.dropDuplicates([key]).filter(F.col(ts).isNotNull())
 
 
 def _months_between(later: str, earlier: str) -> F.Column:
     return ((F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)).cast("int")
 
 
-def _with_cohort(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
-    p = _purchases(purchases).filter(F.col("user_id").isNotNull()) \
-        .withColumn("month", F.trunc("event_dt", "month"))
-    cohorts = p.groupBy("user_id").agg(F.trunc(F.min("event_dt"), "month").alias("cohort_month"))
-    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    j = p.join(cohorts, "user_id").withColumn("age_months", _months_between("month", "cohort_month"))
+def _with_cohort(events: DataFrame, user: str = "user_id", ts: str = "event_dt", key: str = "purchase_id",
+                 by: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    p = _purchases(events, key, ts).filter(F.col(user).isNotNull()) \
+        .withColumn("month", F.trunc(ts, "month"))
+    if user != "user_id":
+        p = p.withColumnRenamed(user, "user_id")
+    cohorts = p.groupBy(*by, "user_id").agg(F.trunc(F.min(ts), "month").alias("cohort_month"))
+    sizes = cohorts.groupBy(*by, "cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    j = p.join(cohorts, [*by, "user_id"]).withColumn("age_months", _months_between("month", "cohort_month"))
     return j, sizes
 
 
-def cohort_retention(purchases: DataFrame) -> DataFrame:
-    """Share of each monthly cohort with a purchase at each month of age."""
-    j, sizes = _with_cohort(purchases)
-    active = j.groupBy("cohort_month", "age_months").agg(F.count_distinct("user_id").alias("active_users"))
-    return active.join(sizes, "cohort_month").select(
-        "cohort_month", "age_months", "cohort_size", "active_users",
+def cohort_retention(events: DataFrame, user: str = "user_id", ts: str = "event_dt", key: str = "purchase_id",
+                     by: tuple[str, ...] = ()) -> DataFrame:
+    """Share of each monthly cohort (per ``by`` group) active at each month of age.
+
+    Rows repeating ``key`` count once; a user's cohort is the month of the
+    user's first event within the group.
+    """
+    j, sizes = _with_cohort(events, user, ts, key, by)
+    active = j.groupBy(*by, "cohort_month", "age_months").agg(F.count_distinct("user_id").alias("active_users"))
+    return active.join(sizes, [*by, "cohort_month"]).select(
+        *by, "cohort_month", "age_months", "cohort_size", "active_users",
         (F.col("active_users") / F.col("cohort_size")).alias("retention"))
 
 
@@ -77,6 +85,12 @@ def kpi_monthly_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     return monthly_activity(read_table(spark, base_dir, "ab_purchases"))
 
 
+def media_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly retention of usage-log users per platform (copies of a log row count once)."""
+    log = read_table(spark, base_dir, "audition").withColumnRenamed("usage_platform_ru", "platform")
+    return cohort_retention(log, user="puid", ts="msk_business_dt_str", key="audition_id", by=("platform",))
+
+
 _DEDUP = """
 p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY purchase_id) rn FROM ab_purchases) WHERE rn = 1
       AND event_dt IS NOT NULL)
@@ -114,3 +128,18 @@ SELECT date_trunc('month', event_dt)::DATE AS month, count(DISTINCT user_id) AS
        sum(revenue) AS revenue, avg(revenue) AS avg_payment
 FROM p GROUP BY 1
 """
+
+MEDIA_COHORT_RETENTION_SQL = """
+WITH u AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY audition_id) rn FROM audition)
+           WHERE rn = 1 AND msk_business_dt_str IS NOT NULL AND puid IS NOT NULL),
+c AS (SELECT usage_platform_ru AS platform, puid, date_trunc('month', min(msk_business_dt_str))::DATE AS cohort_month
+      FROM u GROUP BY 1, 2),
+s AS (SELECT platform, cohort_month, count(*) AS cohort_size FROM c GROUP BY 1, 2),
+j AS (SELECT c.platform, c.cohort_month, u.puid,
+             ((year(u.msk_business_dt_str) - year(c.cohort_month)) * 12
+              + month(u.msk_business_dt_str) - month(c.cohort_month))::INTEGER AS age_months
+      FROM u JOIN c ON c.platform = u.usage_platform_ru AND c.puid = u.puid)
+SELECT j.platform, j.cohort_month, j.age_months, s.cohort_size, count(DISTINCT j.puid) AS active_users,
+       count(DISTINCT j.puid) / s.cohort_size AS retention
+FROM j JOIN s USING (platform, cohort_month) GROUP BY 1, 2, 3, 4
+"""

@@ -93,3 +93,8 @@ def test_price_range_scan(spark, small_dir):
     assert out.count() == exp
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "last_price" in plan
+
+
+def test_price_trend(spark, sf_dir, odd_dir):
+    for base in (sf_dir, odd_dir):
+        compare_with_sql(realty.realty_price_trend(spark, base), base, realty.PRICE_TREND_SQL)
