@@ -167,7 +167,7 @@ def ab_input_review(spark: SparkSession, base_dir: str) -> DataFrame:
     return input_review({t: read_table(spark, base_dir, t) for t in INPUTS})
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------
+# --- the same results in SQL (DuckDB dialect), used by the tests ---------------------
 
 ASSIGNMENT_AUDIT_SQL = """
 WITH r AS (SELECT * FROM ab_participants WHERE ab_test = 'checkout_redesign_test'),
