@@ -229,3 +229,42 @@ SELECT 'ab_purchases' AS table_name, count(*) AS row_count,
        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM ab_purchases)) AS surplus_rows
 FROM ab_purchases
 """
+
+PROPORTION_ZTEST_SQL = _CONV + """,
+one AS (SELECT coalesce(max(m) FILTER (WHERE "group" = 'A'), 0) AS m_a,
+               coalesce(max(n) FILTER (WHERE "group" = 'A'), 0) AS n_a,
+               coalesce(max(m) FILTER (WHERE "group" = 'B'), 0) AS m_b,
+               coalesce(max(n) FILTER (WHERE "group" = 'B'), 0) AS n_b FROM c),
+z AS (SELECT *, (m_a > 10 AND n_a - m_a > 10 AND m_b > 10 AND n_b - m_b > 10) AS precondition,
+             CASE WHEN n_a > 0 AND n_b > 0 AND (m_a + m_b) > 0 AND (m_a + m_b) < (n_a + n_b) THEN
+               (m_a / n_a - m_b / n_b) / sqrt(((m_a + m_b) / (n_a + n_b)) * (1 - (m_a + m_b) / (n_a + n_b))
+                                               * (1 / n_a + 1 / n_b)) END AS z
+      FROM one),
+t AS (SELECT *, 1 / (1 + 0.2316419 * abs(z)) AS t FROM z),
+u AS (SELECT *, exp(-z * z / 2) / sqrt(2 * pi())
+                * t * (0.319381530 + t * (-0.356563782 + t * (1.781477937 + t * (-1.821255978 + t * 1.330274429))))
+                AS upper FROM t),
+p AS (SELECT *, CASE WHEN z >= 0 THEN 1 - upper ELSE upper END AS cdf FROM u),
+alts AS (SELECT unnest(['smaller', 'larger']) AS alternative)
+SELECT alternative, m_a::BIGINT AS m_a, n_a::BIGINT AS n_a, m_b::BIGINT AS m_b, n_b::BIGINT AS n_b, precondition, z,
+       CASE WHEN alternative = 'smaller' THEN cdf ELSE 1 - cdf END AS p_value,
+       CASE WHEN alternative = 'smaller' THEN cdf ELSE 1 - cdf END < 0.05 AS reject
+FROM alts, p
+"""
+
+# Spark type names of the four experiment inputs, in table order
+INPUT_TYPES = {
+    "ab_users": (("user_id", "string"), ("first_date", "date"), ("region", "string"), ("device", "string")),
+    "ab_participants": (("user_id", "string"), ("group", "string"), ("ab_test", "string")),
+    "ab_sessions": (("session_id", "bigint"), ("user_id", "string"), ("session_start", "timestamp_ntz"),
+                    ("session_end", "timestamp_ntz"), ("device", "string"), ("page_counter", "int")),
+    "ab_purchases": (("purchase_id", "bigint"), ("user_id", "string"), ("event_dt", "timestamp_ntz"),
+                     ("revenue", "double")),
+}
+
+INPUT_REVIEW_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, '{ty}' AS data_type, count(*) AS row_count, "
+    f"count(*) - count(\"{c}\") AS null_count, 100.0 * (count(*) - count(\"{c}\")) / count(*) AS null_pct, "
+    f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS surplus_rows FROM {t}"
+    for t, cols in INPUT_TYPES.items() for c, ty in cols
+)
