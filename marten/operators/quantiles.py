@@ -31,16 +31,6 @@ from pyspark.sql import functions as F
 _V, _C, _B = "__qv", "__qc", "__qb"
 
 
-def _block_of(value: Column, cuts: Column, lo: int, hi: int) -> Column:
-    """Index of the block holding ``value``: a binary search over the sorted ``cuts``
-    written as a balanced tree of comparisons (depth log2 of the block count)."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi + 1) // 2
-    return F.when(value >= cuts[mid - 1], _block_of(value, cuts, mid, hi)) \
-        .otherwise(_block_of(value, cuts, lo, mid - 1))
-
-
 def _value_at_rank(rank0: Column) -> Column:
     """Smallest value whose cumulative count exceeds the 0-based ``rank0``."""
     return F.min(F.when(F.col("__cum") >= rank0 + 1, F.col(_V)))
@@ -58,7 +48,7 @@ def exact_quantiles(df: DataFrame, col: str, fracs: Sequence[float], by: Sequenc
     by = list(by)
     if blocks is None:
         # about one block per shuffle partition, kept between 64 and 256 so the
-        # block search stays a shallow comparison tree
+        # per-value block lookup (a scan of the cut points) stays cheap
         parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         blocks = 1 << max(6, min(8, parts.bit_length()))
     vals = df.select(*by, F.col(col).cast("double").alias(_V)).filter(F.col(_V).isNotNull() & ~F.isnan(_V))
@@ -67,7 +57,7 @@ def exact_quantiles(df: DataFrame, col: str, fracs: Sequence[float], by: Sequenc
     cuts = counts.agg(F.percentile_approx(_V, probs, 4 * blocks).alias("__cuts"))
     # one row of blocks - 1 cut points; a value's block is the number of cuts at or below it
     blocked = counts.crossJoin(F.broadcast(cuts)).select(
-        *by, _V, _C, _block_of(F.col(_V), F.col("__cuts"), 0, blocks - 1).alias(_B))
+        *by, _V, _C, F.size(F.filter(F.col("__cuts"), lambda c: c <= F.col(_V))).alias(_B))
     per_block = blocked.groupBy(*by, _B).agg(F.sum(_C).alias("__s"))
     earlier = Window.partitionBy(*by).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_block.select(
