@@ -51,10 +51,6 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
 
 
-def ensure_shared_dir(spark: SparkSession, fallback: str) -> str:
-    """Use ``fallback`` as the shared folder only when the session names none."""
-    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
-    if not path:
-        spark.sparkContext.setCheckpointDir(fallback)
-        path = fallback
-    return path
+def has_shared_dir(spark: SparkSession) -> bool:
+    """Whether the session or its context names a shared folder."""
+    return bool(spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir())
