@@ -57,7 +57,9 @@ def drop_recurring_lines(docs: DataFrame, min_tokens: int = MIN_TOKENS) -> DataF
         F.col("doc_id").alias("doc"), F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
     long_enough = numbered.where(F.col("line").rlike(rf"^\s*+(?:\S++\s++){{{min_tokens - 1}}}\S"))
-    lines = long_enough.select("doc", "line_no", F.explode(template_keys(F.col("line"))).alias("key"))
+    lines = stored(
+        long_enough.select("doc", "line_no", F.explode(template_keys(F.col("line"))).alias("key")), "line_templates"
+    )
     recurring = stored(
         lines.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last"),
         "templates",
