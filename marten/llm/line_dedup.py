@@ -21,17 +21,23 @@ OPEN_SHARE = 0.2
 MIN_TOKENS = 5
 
 
-def template_keys(line: Column, leading: int = LEADING, open_share: float = OPEN_SHARE) -> Column:
-    """Hashes of all templates that fit a line: one for the whole line and one for each open block."""
-    known = F.regexp_replace(F.trim(line), r"(?<!\S)[^\s\d]*+\d\S*", "<*>")
-    tokens = F.split(known, r"\s+")
+def template_keys(
+    line: Column, min_tokens: int = MIN_TOKENS, leading: int = LEADING, open_share: float = OPEN_SHARE
+) -> Column:
+    """Hashes of all templates that fit a line: one for the whole line and one for each open block.
+
+    Tokens are separated by single spaces.  A line of fewer than ``min_tokens`` has no template.
+    """
+    # most lines hold no digit and need no replacement
+    known = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"(?<! )[^ 0-9]*+[0-9][^ ]*", "<*>")).otherwise(line)
+    tokens = F.split(F.trim(known), " ")
 
     def keys(tokens: Column) -> Column:
         n = F.size(tokens)
         block = F.floor(n * F.lit(open_share)).cast("int")
-        blocks = F.when(block > 0, F.ceil((n - leading) / block)).otherwise(0).cast("int")
+        last = F.ceil((n - leading) / block).cast("int") - 1
         opened = F.transform(
-            F.when(blocks > 0, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array().cast("array<int>")),
+            F.sequence(F.lit(0), last),
             lambda k: F.xxhash64(
                 n,
                 k,
@@ -39,10 +45,11 @@ def template_keys(line: Column, leading: int = LEADING, open_share: float = OPEN
                 F.slice(tokens, F.lit(leading + 1) + (k + 1) * block, n),
             ),
         )
-        return F.concat(F.array(F.xxhash64(n, tokens)), opened)
+        whole = F.array(F.xxhash64(n, tokens))
+        return F.when(n < min_tokens, F.array().cast("array<bigint>")).when(block > 0, F.concat(whole, opened)).otherwise(whole)
 
-    # the tokens are computed once and then used in all hashes
-    return F.element_at(F.transform(F.array(tokens), keys), 1)
+    # the tokens are hashed once, and their hashes are then used in all templates
+    return F.element_at(F.transform(F.array(F.transform(tokens, lambda t: F.hash(t))), keys), 1)
 
 
 def drop_recurring_lines(docs: DataFrame, min_tokens: int = MIN_TOKENS) -> DataFrame:
@@ -56,9 +63,8 @@ def drop_recurring_lines(docs: DataFrame, min_tokens: int = MIN_TOKENS) -> DataF
     numbered = docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").alias("doc"), F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
-    long_enough = numbered.where(F.col("line").rlike(rf"^\s*+(?:\S++\s++){{{min_tokens - 1}}}\S"))
     lines = stored(
-        long_enough.select("doc", "line_no", F.explode(template_keys(F.col("line"))).alias("key")), "line_templates"
+        numbered.select("doc", "line_no", F.explode(template_keys(F.col("line"), min_tokens)).alias("key")), "line_templates"
     )
     recurring = stored(
         lines.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last"),
