@@ -1,26 +1,19 @@
 """Column-level helpers; every function returns a JVM-side ``Column``."""
 
 from marten.functions.columns import (
-    add_days,
     arg_max,
-    avg_if,
-    coef_variation,
-    count_distinct_if,
     cut,
     days_between,
     fill_midpoint,
     has,
     is_weekend,
-    iso_weekday,
     label,
-    mask_above,
     normal_cdf,
     normalize_text,
     parse_month,
     parse_number,
     parse_quarter,
     parse_ts,
-    percentile_disc,
     sum_if,
     version_is_numeric,
     version_key,

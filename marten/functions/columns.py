@@ -6,6 +6,7 @@ whole-stage code generation; nothing calls back into Python per row.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -47,12 +48,6 @@ def cut(c: ColumnOrName, edges: Sequence[float], labels: Sequence[str]) -> Colum
     return label(cases, None)
 
 
-def mask_above(c: ColumnOrName, limit: float) -> Column:
-    """Keep the value when it is at most ``limit``; otherwise NULL."""
-    x = _col(c)
-    return F.when(x <= F.lit(limit), x)
-
-
 # --- conditional aggregates ------------------------------------------------
 
 def sum_if(c: ColumnOrName, cond: Column, zero_when_empty: bool = True) -> Column:
@@ -61,31 +56,6 @@ def sum_if(c: ColumnOrName, cond: Column, zero_when_empty: bool = True) -> Colum
     return F.coalesce(s, F.lit(0)) if zero_when_empty else s
 
 
-def avg_if(c: ColumnOrName, cond: Column) -> Column:
-    """Mean of ``c`` over rows where ``cond`` holds; NULL when none matches."""
-    return F.avg(F.when(cond, _col(c)))
-
-
-def count_distinct_if(c: ColumnOrName, cond: Column) -> Column:
-    """Exact number of distinct non-NULL ``c`` over rows where ``cond`` holds."""
-    return F.count_distinct(F.when(cond, _col(c)))
-
-
-def coef_variation(c: ColumnOrName) -> Column:
-    """Sample standard deviation over the mean; NULL when the mean is 0."""
-    x = _col(c)
-    return F.try_divide(F.stddev_samp(x), F.avg(x))
-
-
-def percentile_disc(c: str, p: float) -> Column:
-    """Smallest value whose cumulative share in ascending order reaches ``p``.
-
-    NULLs are ignored.  This is SQL's ``percentile_disc``; the aggregate keeps
-    one counter per distinct value, merged map-side before the shuffle.
-    """
-    return F.expr(f"percentile_disc({float(p)!r}) WITHIN GROUP (ORDER BY `{c}`)")
-
-
 def arg_max(value: ColumnOrName, key: ColumnOrName) -> Column:
     """Value at the greatest ``key``, skipping rows whose value is NULL.
 
@@ -100,27 +70,23 @@ def arg_max(value: ColumnOrName, key: ColumnOrName) -> Column:
 # --- text and numbers -----------------------------------------------------
 
 def normalize_text(c: ColumnOrName) -> Column:
-    """Lower-case, delete spaces, then keep only Unicode word characters,
-    whitespace and ``|``.
-
-    ``(?U)`` makes Java's ``\\w`` Unicode-aware, so Cyrillic and accented
-    letters survive.
+    """Lower-case, delete spaces, then keep only letters and digits of any script,
+    underscores, whitespace and ``|``; loose combining marks go.
     """
     x = F.lower(_col(c))
     x = F.replace(x, F.lit(" "), F.lit(""))
-    return F.regexp_replace(x, r"(?U)[^\w\s|]", "")
+    return F.regexp_replace(x, r"(?U)[^\p{L}\p{Nd}_\s|]", "")
 
 
 def parse_number(c: ColumnOrName) -> Column:
     """Parse text such as ``' 1,200 '`` to a double; junk, ``'-'`` and ``'nan'`` give NULL."""
     s = F.trim(F.replace(_col(c).cast("string"), F.lit(","), F.lit("")))
-    d = s.try_cast("double")
-    return F.when(~F.isnan(d), d)
+    return F.when(s.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), s.try_cast("double"))
 
 
 def parse_ts(c: ColumnOrName, fmt: str = "yyyy-MM-dd") -> Column:
-    """Parse text to ``timestamp_ntz`` with ``fmt``; unparseable text gives NULL."""
-    return F.try_to_timestamp(_col(c), F.lit(fmt)).cast("timestamp_ntz")
+    """Parse a date to midnight as ``timestamp_ntz``, whatever the session time zone; other text gives NULL."""
+    return F.try_to_date(_col(c), fmt).cast("timestamp_ntz")
 
 
 def parse_month(c: ColumnOrName) -> Column:
@@ -141,25 +107,17 @@ def parse_quarter(c: ColumnOrName) -> Column:
 
 # --- dates -----------------------------------------------------------------
 
-def iso_weekday(c: ColumnOrName) -> Column:
-    """ISO day of week, Monday = 1 ... Sunday = 7."""
-    return F.weekday(_col(c)) + 1
-
 
 def is_weekend(c: ColumnOrName) -> Column:
     """True on Saturday and Sunday; a NULL date is not a weekend."""
     return F.coalesce(F.dayofweek(_col(c)).isin(1, 7), F.lit(False))
 
 
-def add_days(c: ColumnOrName, days: ColumnOrName) -> Column:
-    """Timestamp of ``c`` plus a possibly fractional number of days."""
-    return _col(c).cast("timestamp_ntz") + F.expr("INTERVAL '1' DAY") * _col(days)
-
-
 def days_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """Whole elapsed days from ``start`` to ``end`` (rounded down)."""
-    secs = F.unix_micros(_col(end).cast("timestamp")) - F.unix_micros(_col(start).cast("timestamp"))
-    return F.floor(secs / F.lit(86_400_000_000)).cast("long")
+    """Whole elapsed days from ``start`` to ``end`` (rounded down), whatever the session time zone."""
+    span = _col(end).cast("timestamp_ntz") - _col(start).cast("timestamp_ntz")
+    days = F.extract(F.lit("DAY"), span)
+    return F.when(span < F.expr("INTERVAL '1' DAY") * days, days - 1).otherwise(days).cast("long")
 
 
 def fill_midpoint(c: ColumnOrName, first: ColumnOrName, last: ColumnOrName) -> Column:
@@ -194,18 +152,16 @@ def has(c: ColumnOrName, value: object) -> Column:
 def normal_cdf(z: ColumnOrName) -> Column:
     """Standard normal distribution function as a column expression.
 
-    Uses the Abramowitz and Stegun 26.2.17 polynomial (absolute error below
-    7.5e-8), mirrored for negative ``z``.
+    Sums the series ``x + x^3/3 + x^5/(3*5) + ...`` times the density, which has
+    no cancellation; beyond 9 deviations the result is 0 or 1.
     """
-    x = _col(z)
-    ax = F.abs(x)
-    t = F.lit(1.0) / (F.lit(1.0) + F.lit(0.2316419) * ax)
-    poly = t * (
-        F.lit(0.319381530)
-        + t * (F.lit(-0.356563782)
-               + t * (F.lit(1.781477937)
-                      + t * (F.lit(-1.821255978) + t * F.lit(1.330274429))))
-    )
-    pdf = F.exp(-ax * ax / 2) / F.lit((2 * 3.141592653589793) ** 0.5)
-    upper = pdf * poly
-    return F.when(x >= 0, F.lit(1.0) - upper).otherwise(upper)
+    x = F.greatest(F.lit(-9.0), F.least(F.lit(9.0), _col(z).cast("double")))
+    zero = F.struct(x.alias("term"), x.alias("total"))
+
+    def add(acc: Column, k: Column) -> Column:
+        term = acc["term"] * x * x / (2 * k + 1)
+        return F.struct(term.alias("term"), (acc["total"] + term).alias("total"))
+
+    total = F.aggregate(F.sequence(F.lit(1), F.lit(200)), zero, add, lambda acc: acc["total"])
+    share = F.lit(0.5) + total * F.exp(-x * x / 2) / F.lit((2 * math.pi) ** 0.5)
+    return F.when(_col(z).isNotNull(), F.greatest(F.lit(0.0), F.least(F.lit(1.0), share)))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marten.operators.quantiles import exact_quantiles
@@ -43,7 +43,7 @@ def null_profile(df: DataFrame) -> DataFrame:
         "data_type",
         "row_count",
         "null_count",
-        (F.lit(100.0) * F.col("null_count") / F.col("row_count")).alias("null_pct"),
+        F.try_divide(F.lit(100.0) * F.col("null_count"), F.col("row_count")).alias("null_pct"),
     )
 
 
@@ -58,12 +58,6 @@ def duplicate_count(df: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every row whose key occurs in more than one row."""
-    w = Window.partitionBy(*keys)
-    return df.withColumn("__n", F.count(F.lit(1)).over(w)).filter("__n > 1").drop("__n")
-
-
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep the first row per key in ascending ``order``; NULL keys are equal.
 
@@ -181,7 +175,7 @@ def attrition(before: DataFrame, after: DataFrame) -> DataFrame:
         "rows_before",
         "rows_after",
         (F.col("rows_before") - F.col("rows_after")).alias("rows_lost"),
-        F.bround(F.lit(100.0) - F.lit(100.0) * F.col("rows_after") / F.col("rows_before"), 0)
+        F.bround(F.lit(100.0) - F.try_divide(F.lit(100.0) * F.col("rows_after"), F.col("rows_before")), 0)
         .alias("pct_lost"),
     )
 

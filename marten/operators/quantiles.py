@@ -1,23 +1,11 @@
-"""Exact quantiles computed without gathering a group's values in one task.
+"""Exact quantiles without gathering or shuffling a group's values.
 
-Spark's exact ``percentile`` / ``percentile_disc`` aggregates merge one
-counter per distinct value of a group into a single buffer, so a group
-holding a third of the rows is sorted by one task.  Here the work is spread:
-
-1. rows are counted per distinct ``(group, value)`` (partial aggregation
-   runs map-side);
-2. the distinct values are cut into blocks at approximate quantile
-   boundaries (a one-row sketch of ``blocks - 1`` cut points, read from the
-   same shuffle output, broadcast), so every block holds about
-   ``1 / blocks`` of the distinct values of any group;
-3. each block's total, summed over earlier blocks of its group, gives the
-   block's offset (a table of at most ``groups x blocks`` rows);
-4. running counts inside each ``(group, block)`` plus the offset give every
-   value's exact cumulative count, and one grouped aggregate picks the
-   values at the wanted ranks.
-
-The result is exact; the approximate cut points only balance the work.
-The plan is lazy and reads the input once.
+Spark's exact ``percentile`` aggregates keep one counter per distinct value of a
+group in a single buffer, so a group holding a third of the rows is sorted by
+one task.  Here a sketch of fixed size first brackets each wanted quantile.  A
+second pass counts the values below and above the brackets, which every task
+does for itself, and only the few distinct values inside them are shuffled and
+ranked.
 """
 
 from __future__ import annotations
@@ -28,66 +16,79 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_V, _C, _B = "__qv", "__qc", "__qb"
+from marten.session import run_dir
 
+_V = "__value"
 
-def _value_at_rank(rank0: Column) -> Column:
-    """Smallest value whose cumulative count exceeds the 0-based ``rank0``."""
-    return F.min(F.when(F.col("__cum") >= rank0 + 1, F.col(_V)))
+
+def _value_at(rank: Column) -> Column:
+    """Value at a 0-based rank; rows below or above a bracket know only their outermost values."""
+    before = F.col("__cum") - F.col("__n")
+    value = (
+        F.when(rank == before, F.col("__low"))
+        .when((rank == F.col("__cum") - 1) | (F.col("__low") == F.col("__high")), F.col("__high"))
+        .otherwise(F.raise_error(F.lit("a quantile lies outside its bracket")).cast("double"))
+    )
+    return F.when((rank >= before) & (rank < F.col("__cum")), value)
 
 
 def exact_quantiles(df: DataFrame, col: str, fracs: Sequence[float], by: Sequence[str] = (),
-                    method: str = "linear", blocks: int | None = None) -> DataFrame:
+                    method: str = "linear", accuracy: int = 10_000) -> DataFrame:
     """Exact quantiles of ``col`` (NULLs ignored) per group of ``by``, as an array ``q`` in ``fracs`` order.
 
     ``method="linear"`` interpolates between the closest ranks at position
     ``p * (n - 1)`` (as SQL ``percentile_cont``); ``method="disc"`` returns the
     smallest value whose cumulative share reaches ``p`` (as SQL
-    ``percentile_disc``).  Groups without a non-NULL value are absent.
+    ``percentile_disc``).  NULL is a group like any other; groups without a
+    non-NULL value are absent.  A bracket spans about ``4 / accuracy`` of a
+    group's rows.
     """
-    by = list(by)
-    if blocks is None:
-        # about one block per shuffle partition, kept between 64 and 256 so the
-        # per-value block lookup (a scan of the cut points) stays cheap
-        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        blocks = 1 << max(6, min(8, parts.bit_length()))
+    if method not in ("linear", "disc"):
+        raise ValueError("method must be 'linear' or 'disc'")
+    by, fracs = list(by), list(fracs)
+    spark = df.sparkSession
     vals = df.select(*by, F.col(col).cast("double").alias(_V)).filter(F.col(_V).isNotNull() & ~F.isnan(_V))
-    counts = vals.groupBy(*by, _V).agg(F.count(F.lit(1)).alias(_C))
-    probs = [i / blocks for i in range(1, blocks)]
-    cuts = counts.agg(F.percentile_approx(_V, probs, 4 * blocks).alias("__cuts"))
-    # one row of blocks - 1 cut points; a value's block is the number of cuts at or below it
-    blocked = counts.crossJoin(F.broadcast(cuts)).select(
-        *by, _V, _C, F.size(F.filter(F.col("__cuts"), lambda c: c <= F.col(_V))).alias(_B))
-    per_block = blocked.groupBy(*by, _B).agg(F.sum(_C).alias("__s"))
-    earlier = Window.partitionBy(*by).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_block.select(
-        *by, _B,
-        F.coalesce(F.sum("__s").over(earlier), F.lit(0)).alias("__off"),
-        F.sum("__s").over(Window.partitionBy(*by)).alias("__n"),
-    )
-    within = Window.partitionBy(*by, _B).orderBy(_V).rowsBetween(Window.unboundedPreceding, 0)
-    cum = blocked.join(offsets, [*by, _B]).select(
-        *by, _V, "__n", (F.col("__off") + F.sum(_C).over(within)).alias("__cum"))
-    n = F.first("__n")
-    outs = []
+    slack = 2 / accuracy  # twice the sketch's error in rank
+    probs = [max(0.0, p - slack) for p in fracs] + [min(1.0, p + slack) for p in fracs]
+    sketch = vals.groupBy(*[F.col(b).alias(f"__by{i}") for i, b in enumerate(by)]).agg(
+        F.percentile_approx(_V, probs, accuracy).alias("__cuts"))
+    # a stored table has a known size, by which Spark decides whether to broadcast it
+    path = run_dir(spark, "quantile_brackets")
+    sketch.write.parquet(path)
+    sketch = spark.read.schema(sketch.schema).parquet(path)
+    same = F.lit(True)
+    for i, b in enumerate(by):
+        same = same & F.col(b).eqNullSafe(F.col(f"__by{i}"))
+    place = [
+        F.struct(
+            F.lit(i).alias("i"),
+            F.when(F.col(_V) < F.col("__cuts")[i], -1).when(F.col(_V) > F.col("__cuts")[len(fracs) + i], 1)
+            .otherwise(0).alias("side"))
+        for i in range(len(fracs))
+    ]
+    placed = vals.join(sketch, same).select(*by, _V, F.explode(F.array(*place)).alias("__p"))
+    counted = placed.groupBy(
+        *by, F.col("__p.i").alias("__i"), F.col("__p.side").alias("__side"),
+        F.when(F.col("__p.side") == 0, F.col(_V)).alias("__key"),
+    ).agg(F.count(F.lit(1)).alias("__n"), F.min(_V).alias("__low"), F.max(_V).alias("__high"))
+    group = Window.partitionBy(*by, "__i")
+    ranked = counted.select(
+        *by, "__i", "__n", "__low", "__high",
+        F.sum("__n").over(group.orderBy("__side", "__key").rowsBetween(Window.unboundedPreceding, 0)).alias("__cum"),
+        F.sum("__n").over(group).alias("__rows"))
+    outs, quantiles = [], []
     for i, p in enumerate(fracs):
+        own = lambda c, i=i: F.max(F.when(F.col("__i") == i, c))
         if method == "disc":
-            share = F.lit(Decimal(repr(float(p))))
-            outs.append(F.min(F.when(F.col("__cum") >= share * F.col("__n"), F.col(_V))).alias(f"__q{i}"))
-        elif method == "linear":
-            pos = (F.col("__n") - 1) * F.lit(float(p))
-            lo, hi = F.floor(pos), F.ceil(pos)
-            outs += [_value_at_rank(lo).alias(f"__lo{i}"), _value_at_rank(hi).alias(f"__hi{i}"),
-                     F.first(pos).alias(f"__pos{i}")]
-        else:
-            raise ValueError("method must be 'linear' or 'disc'")
-    agg = cum.groupBy(*by).agg(n.alias("__n"), *outs)
-    if method == "disc":
-        qs = [F.col(f"__q{i}") for i in range(len(fracs))]
-    else:
-        qs = []
-        for i in range(len(fracs)):
-            pos, lo, hi = F.col(f"__pos{i}"), F.col(f"__lo{i}"), F.col(f"__hi{i}")
-            flo, fhi = F.floor(pos), F.ceil(pos)
-            qs.append(F.when((flo == fhi) | (lo == hi), lo).otherwise((fhi - pos) * lo + (pos - flo) * hi))
-    return agg.select(*by, F.array(*qs).alias("q"))
+            rank = F.greatest(F.ceil(F.lit(Decimal(repr(float(p)))) * F.col("__rows")) - 1, F.lit(0))
+            outs.append(own(_value_at(rank)).alias(f"__q{i}"))
+            quantiles.append(F.col(f"__q{i}"))
+            continue
+        pos = (F.col("__rows") - 1) * F.lit(float(p))
+        outs += [own(_value_at(F.floor(pos))).alias(f"__lo{i}"), own(_value_at(F.ceil(pos))).alias(f"__hi{i}"),
+                 own(pos).alias(f"__pos{i}")]
+        at, lo, hi = F.col(f"__pos{i}"), F.col(f"__lo{i}"), F.col(f"__hi{i}")
+        down, up = F.floor(at), F.ceil(at)
+        quantiles.append(F.when((down == up) | (lo == hi), lo).otherwise((up - at) * lo + (at - down) * hi))
+    picked = ranked.groupBy(*by).agg(*outs, F.count(F.lit(1)).alias("__found")).filter("__found > 0")
+    return picked.select(*by, F.array(*quantiles).alias("q"))

@@ -1,4 +1,4 @@
-"""Window-based operators: shares, running totals and unique suffixes."""
+"""Window-based operators: running totals and unique suffixes."""
 
 from __future__ import annotations
 
@@ -8,11 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def share_within(value: str, partition: Sequence[str]) -> Column:
-    """``value`` as a fraction of its sum over ``partition`` (apply after an aggregate)."""
-    return F.col(value) / F.sum(value).over(Window.partitionBy(*partition))
-
-
 def running_totals(df: DataFrame, by: Sequence[str], ts: str, measures: Sequence[str]) -> DataFrame:
     """Per ``(by, ts)``: running sums ``cum_<m>`` of additive ``measures`` over rows at or before ``ts``.
 
@@ -55,10 +50,10 @@ def suffix_duplicates(df: DataFrame, col: str, order: Sequence[str], block: Colu
     earlier = Window.partitionBy(col).orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(col, "__blk", F.coalesce(F.sum("__k").over(earlier), F.lit(0)).alias("__off"))
     within = Window.partitionBy(col, "__blk").orderBy(*order)
-    numbered = b.join(offsets, [col, "__blk"]).withColumn(
-        "__n", F.col("__off") + F.row_number().over(within) - 1)
+    numbered = b.join(offsets, [col, "__blk"], "left").withColumn(  # a NULL value has no offset and stays
+        "__n", F.coalesce(F.col("__off"), F.lit(0)) + F.row_number().over(within) - 1)
     n = F.col("__n")
     return numbered.withColumn(
         col,
-        F.when(n == 0, F.col(col)).otherwise(F.concat(F.col(col), F.lit("_"), n.cast("string"))),
+        F.when(F.col(col).isNull() | (n == 0), F.col(col)).otherwise(F.concat(F.col(col), F.lit("_"), n.cast("string"))),
     ).drop("__blk", "__off", "__n")

@@ -21,27 +21,27 @@ def _months_between(later: str, earlier: str) -> F.Column:
     return ((F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)).cast("int")
 
 
-def _with_cohort(events: DataFrame, user: str = "user_id", ts: str = "event_dt", key: str = "purchase_id",
-                 by: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
-    p = _purchases(events, key, ts).filter(F.col(user).isNotNull()) \
-        .withColumn("month", F.trunc(ts, "month"))
-    if user != "user_id":
-        p = p.withColumnRenamed(user, "user_id")
-    cohorts = p.groupBy(*by, "user_id").agg(F.trunc(F.min(ts), "month").alias("cohort_month"))
-    sizes = cohorts.groupBy(*by, "cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    j = p.join(cohorts, [*by, "user_id"]).withColumn("age_months", _months_between("month", "cohort_month"))
+def _with_cohort(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
+    p = _purchases(purchases).filter(F.col("user_id").isNotNull()).withColumn("month", F.trunc("event_dt", "month"))
+    cohorts = p.groupBy("user_id").agg(F.min("month").alias("cohort_month"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    j = p.join(cohorts, "user_id").withColumn("age_months", _months_between("month", "cohort_month"))
     return j, sizes
 
 
-def cohort_retention(events: DataFrame, user: str = "user_id", ts: str = "event_dt", key: str = "purchase_id",
+def cohort_retention(events: DataFrame, user: str = "user_id", ts: str = "event_dt",
                      by: tuple[str, ...] = ()) -> DataFrame:
     """Share of each monthly cohort (per ``by`` group) active at each month of age.
 
-    Rows repeating ``key`` count once; a user's cohort is the month of the
+    Events are reduced to one row per user and month first, so copies do no harm; a user's cohort is the month of the
     user's first event within the group.
     """
-    j, sizes = _with_cohort(events, user, ts, key, by)
-    active = j.groupBy(*by, "cohort_month", "age_months").agg(F.count_distinct("user_id").alias("active_users"))
+    months = events.filter(F.col(ts).isNotNull() & F.col(user).isNotNull()).select(
+        *by, F.col(user).alias("user_id"), F.trunc(ts, "month").alias("month")).distinct()
+    cohorts = months.groupBy(*by, "user_id").agg(F.min("month").alias("cohort_month"))
+    sizes = cohorts.groupBy(*by, "cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    aged = months.join(cohorts, [*by, "user_id"]).withColumn("age_months", _months_between("month", "cohort_month"))
+    active = aged.groupBy(*by, "cohort_month", "age_months").agg(F.count(F.lit(1)).alias("active_users"))
     return active.join(sizes, [*by, "cohort_month"]).select(
         *by, "cohort_month", "age_months", "cohort_size", "active_users",
         (F.col("active_users") / F.col("cohort_size")).alias("retention"))
@@ -88,7 +88,7 @@ def kpi_monthly_activity(spark: SparkSession, base_dir: str) -> DataFrame:
 def media_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly retention of usage-log users per platform (copies of a log row count once)."""
     log = read_table(spark, base_dir, "audition").withColumnRenamed("usage_platform_ru", "platform")
-    return cohort_retention(log, user="puid", ts="msk_business_dt_str", key="audition_id", by=("platform",))
+    return cohort_retention(log, user="puid", ts="msk_business_dt_str", by=("platform",))
 
 
 _DEDUP = """

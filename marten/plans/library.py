@@ -109,11 +109,13 @@ def activity_mart(players: DataFrame, purchased: DataFrame, games: DataFrame, ac
         .filter(F.col("__n") > min_purchases).select("player_id")
     h = history.filter(F.col("date_acquired").between(F.lit(start).cast("timestamp_ntz"),
                                                       F.lit(end).cast("timestamp_ntz")))
-    p = players.select("player_id", "country").join(active, "player_id", "left_semi")
-    j = (p.join(purchased.select("player_id", "game_id"), "player_id")
+    # the history of the period names each player's games; only then do purchases come in
+    earned = h.select("player_id", "achievement_id", "date_acquired").join(
+        achievements.select("achievement_id", "game_id"), "achievement_id")
+    j = (earned.join(active, "player_id", "left_semi")
+         .join(players.select("player_id", "country"), "player_id")
+         .join(purchased.select("player_id", "game_id"), ["player_id", "game_id"])
          .join(games.select("game_id", F.col("title").alias("game_title")), "game_id")
-         .join(achievements.select("achievement_id", "game_id"), "game_id")
-         .join(h.select("player_id", "achievement_id", "date_acquired"), ["achievement_id", "player_id"])
          .join(reviews.select("player_id", "game_id", "review_id", "review", "helpful", "funny", "awards"),
                ["player_id", "game_id"], "left"))
     return j.select(

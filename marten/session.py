@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import uuid
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -51,6 +54,35 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
 
 
+def input_state(spark: SparkSession, path: str) -> tuple:
+    """Number, size and change times of the files at ``path`` in one row; no file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    row = files.agg(
+        F.count("*"), F.sum("length"), F.max("modificationTime").cast("string"),
+        F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return tuple(row)
+
+
+_STORED: dict[tuple, tuple[tuple, str]] = {}
+
+
+def stored_table(spark: SparkSession, name: str, inputs: list[str], build: Callable[[], DataFrame],
+                 fresh: bool = False) -> DataFrame:
+    """The table ``name`` derived from the files at ``inputs``, stored once per application.
+
+    It is built again when an input file was added, removed or changed since,
+    and always with ``fresh``.
+    """
+    key = (spark.sparkContext.applicationId, name, *inputs)
+    state = tuple(input_state(spark, path) for path in inputs)
+    known = _STORED.get(key)
+    if fresh or known is None or known[0] != state:
+        path = f"{run_dir(spark, name)}/{name}"
+        build().write.parquet(path)
+        _STORED[key] = known = (state, path)
+    return spark.read.parquet(known[1])
+
+
 def has_shared_dir(spark: SparkSession) -> bool:
     """Whether the session or its context names a shared folder."""
     return bool(spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir())

@@ -54,14 +54,16 @@ def lookup_keys(spark: SparkSession, table: str, key: str, values: Sequence[obje
     return spark.table(table).filter(F.col(key).isin(list(values)))
 
 
-def write_clustered(df: DataFrame, key: str, path: str, partitions: int | None = None) -> None:
+def write_clustered(df: DataFrame, key: str, path: str, partitions: int | None = None,
+                    ties: Sequence[str] = ()) -> None:
     """Store ``df`` range-partitioned and sorted by ``key``.
 
     Every file (and Parquet row group) then covers a narrow ``key`` range, so
     range predicates skip whole files and row groups via min/max statistics.
+    Rows of one very common key value are split between files by ``ties``.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (df.repartitionByRange(n, F.col(key)).sortWithinPartitions(key)
+    (df.repartitionByRange(n, key, *ties).sortWithinPartitions(key, *ties)
        .write.mode("overwrite").parquet(path))
 
 

@@ -1,9 +1,8 @@
-"""Sinks: replace a table over JDBC or in the shared folder, typed materialisation."""
+"""Sinks: replace a table over JDBC or in the shared folder."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
@@ -26,22 +25,3 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] |
 def replace_parquet(df: DataFrame, path: str) -> None:
     """Replace the Parquet table at ``path`` with ``df`` (never ``df``'s own input)."""
     df.write.mode("overwrite").parquet(path)
-
-
-def materialize(df: DataFrame, path: str, schema: StructType | None = None, mode: str = "overwrite",
-                partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` (cast and ordered to ``schema`` by column name) and return the stored table.
-
-    Reading the written table back cuts the lineage, so later steps restart
-    from durable files rather than recomputing (or losing) earlier stages.
-    """
-    out = df.to(schema) if schema is not None else df
-    w = out.write.mode(mode)
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def read_back(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)

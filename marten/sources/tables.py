@@ -1,4 +1,4 @@
-"""Row changes on immutable files: copy-on-write insert, update, delete and widening.
+"""Row changes on immutable files: copy-on-write update, delete and widening.
 
 Parquet files cannot be changed in place, so each change returns a new
 DataFrame that the caller writes to a new location.
@@ -6,18 +6,12 @@ DataFrame that the caller writes to a new location.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def insert_rows(df: DataFrame, rows: Sequence[Sequence[object]]) -> DataFrame:
-    """Append literal rows (given in ``df``'s column order and types)."""
-    new = df.sparkSession.createDataFrame(list(rows), df.schema)
-    return df.unionByName(new)
-
-
 def update_where(df: DataFrame, cond: Column, assignments: Mapping[str, Column | object]) -> DataFrame:
     """Set columns on rows where ``cond`` is true; rows where it is false or NULL keep their values."""
     hit = F.coalesce(cond, F.lit(False))

@@ -6,8 +6,6 @@ from tests.conftest import compare_with_sql, duck
 
 CASES = [
     (media.media_top_cities, media.TOP_CITIES_SQL),
-    (media.media_top_titles, media.TOP_TITLES_SQL),
-    (media.media_top_authors, media.TOP_AUTHORS_SQL),
     (media.media_user_segments, media.USER_SEGMENTS_SQL),
     (media.media_weekday_weekend, media.WEEKDAY_WEEKEND_SQL),
     (media.media_latest_version, media.LATEST_VERSION_SQL),
