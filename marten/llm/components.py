@@ -44,3 +44,15 @@ def components(links: DataFrame) -> DataFrame:
     placed = stored(placed, "components")
     roots = stored(placed.groupBy("at").agg(F.min("node").alias("root")), "roots")
     return placed.join(roots, "at").select("node", "root")
+
+
+def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Groups as :func:`components` returns them, after further links ``a``, ``b`` between ids in or out of them."""
+    ids = links.select(F.col("a").alias("node")).unionByName(links.select(F.col("b").alias("node"))).distinct()
+    every = groups.unionByName(ids.join(groups, "node", "left_anti").select("node", F.col("node").alias("root")))
+    left = groups.select(F.col("node").alias("a"), F.col("root").alias("root_a"))
+    right = groups.select(F.col("node").alias("b"), F.col("root").alias("root_b"))
+    between = links.join(left, "a", "left").join(right, "b", "left")
+    joined = components(between.select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b")))
+    moved = joined.select(F.col("node").alias("root"), F.col("root").alias("new_root"))
+    return every.join(moved, "root", "left").select("node", F.coalesce("new_root", "root").alias("root"))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marten.llm.common import stored
-from marten.llm.components import components
+from marten.llm.components import components, merged
 from marten.session import read_table
 
 RUN = 5  # words
@@ -180,16 +180,20 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
 
 
-def candidate_pairs(sketches: DataFrame) -> DataFrame:
-    """Pairs of texts that agree in a sketch: ``rep`` and ``keys`` in, distinct ``a`` < ``b`` out.
+def shared_sketches(sketches: DataFrame) -> DataFrame:
+    """Buckets of texts that agree in a sketch: ``rep`` and ``keys`` in, ``key``, ``rep`` and bucket size ``n`` out."""
+    rows = sketches.select("rep", F.explode("keys").alias("key"))
+    buckets = stored(rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "buckets")
+    return stored(rows.join(buckets, "key"), "occupants")
+
+
+def candidate_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs of texts that share a bucket, distinct, ``a`` < ``b``.
 
     In a small bucket all texts are paired.  In a larger one each text is paired
     with the bucket's most central one, the text whose sketches are shared most
     widely, so a group of copies costs one pair a copy and not one for every two.
     """
-    rows = sketches.select("rep", F.explode("keys").alias("key"))
-    buckets = stored(rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "buckets")
-    shared = stored(rows.join(buckets, "key"), "occupants")
     central = stored(shared.groupBy("rep").agg(F.sum("n").alias("weight")), "weights")
     weighed = shared.where(F.col("n") > SMALL_BUCKET).join(central, "rep")
     hubs = stored(weighed.groupBy("key").agg(F.max(F.struct("weight", "rep")).getField("rep").alias("hub")), "hubs")
@@ -199,6 +203,51 @@ def candidate_pairs(sketches: DataFrame) -> DataFrame:
     return starred.unionByName(paired).where("a < b").distinct()
 
 
+def pairs_across_groups(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs that share two large buckets and are in different groups so far, distinct, ``a`` < ``b``.
+
+    They are what pairing with the central text alone can miss: two texts alike
+    that are both unlike that text.  Texts that share 80 % of their runs agree in
+    seven or eight of twelve sketches, so asking for two loses none in practice and
+    spares the pairs of texts that have only a passage in common.  Only texts
+    outside a bucket's largest group are paired with the others.
+    """
+    root = groups.select(F.col("node").alias("rep"), "root")
+    placed = stored(
+        shared.where(F.col("n") > SMALL_BUCKET).join(root, "rep", "left").select("key", "rep", F.coalesce("root", "rep").alias("root")),
+        "placed",
+    )
+    mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
+    held = placed.join(mixed, "key").groupBy("rep", "root").agg(F.sort_array(F.collect_set("key")).alias("keys"))
+    doubles = F.flatten(
+        F.transform("keys", lambda k, i: F.transform(F.slice("keys", i + 2, SKETCHES), lambda other: F.xxhash64(k, other)))
+    )
+    both = stored(held.select("rep", "root", F.explode(doubles).alias("two")), "doubles")
+    sizes = both.groupBy("two", "root").agg(F.count("*").alias("size"))
+    largest = stored(
+        sizes.groupBy("two")
+        .agg(F.max(F.struct("size", "root")).getField("root").alias("largest"), F.count("*").alias("groups"))
+        .where("groups > 1")
+        .select("two", "largest"),
+        "largest",
+    )
+    outside = both.join(largest, "two").where("root <> largest").select("two", F.col("rep").alias("x"), F.col("root").alias("root_x"))
+    return (
+        outside.join(both, "two")
+        .where("root <> root_x")
+        .select(F.least("x", "rep").alias("a"), F.greatest("x", "rep").alias("b"))
+        .distinct()
+    )
+
+
+def verified_links(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """The pairs whose texts are near duplicates; ``words`` holds ``id`` and ``words``."""
+    first = words.select(F.col("id").alias("a"), F.col("words").alias("words_a"))
+    second = words.select(F.col("id").alias("b"), F.col("words").alias("words_b"))
+    links = pairs.join(second, "b").join(first, "a").select("a", "b", "words_a", "words_b")
+    return links.mapInArrow(_verified, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group near-duplicate documents: ``doc_id``, ``group_id`` and ``kept`` for every row.
 
@@ -220,18 +269,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = stored(
         sketched.groupBy("h1", "h2").agg(F.min("doc_id").alias("rep"), F.first("keys").alias("keys")), "classes"
     )
-    pairs = stored(candidate_pairs(classes.where("rep IS NOT NULL")), "pairs")
-    wanted = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
+    shared = shared_sketches(classes.where("rep IS NOT NULL"))
+    wanted = stored(shared.select(F.col("rep").alias("id")).distinct(), "wanted")
     words = stored(
         docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-        .join(stored(wanted, "wanted"), "id", "left_semi")
+        .join(wanted, "id", "left_semi")
         .select("id", word_hashes(F.col("text")).alias("words")),
         "words",
     )
-    first = words.select(F.col("id").alias("a"), F.col("words").alias("words_a"))
-    second = words.select(F.col("id").alias("b"), F.col("words").alias("words_b"))
-    links = pairs.join(second, "b").join(first, "a").select("a", "b", "words_a", "words_b")
-    groups = components(links.mapInArrow(_verified, "a long, b long"))
+    groups = stored(components(verified_links(stored(candidate_pairs(shared), "pairs"), words)), "first_groups")
+    missed = stored(verified_links(stored(pairs_across_groups(shared, groups), "more_pairs"), words), "more_links")
+    groups = merged(groups, missed)
     grouped = stored(
         classes.select("h1", "h2", "rep")
         .join(groups.withColumnRenamed("node", "rep"), "rep", "left")

@@ -95,6 +95,22 @@ def test_near_duplicate_documents(spark, sf_dir, documents):
     assert sum(found[i] != expected[i] for i in ids) <= 0.005 * len(ids)
 
 
+def test_copies_unlike_the_central_text_are_found(make_docs):
+    # made-up texts: a chain of edits, so that most texts are alike only to their neighbours
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(240)]
+    texts = []
+    for i in range(60):
+        words = list(words)
+        for at in rng.sample(range(240), 2):
+            words[at] = f"v{i}x{at}"
+        texts.append(" ".join(words))
+    found = order_minhash.near_duplicates(make_docs(list(enumerate(texts)))).collect()
+    sets = [runs(t) for t in texts]
+    links = [(i, j) for i in range(60) for j in range(i + 1, 60) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+    assert {r.doc_id: r.group_id for r in found} == roots_of(links, range(60))
+
+
 def test_near_duplicates_of_odd_rows(make_docs):
     words = [f"w{i}" for i in range(200)]
     text = " ".join(words)
