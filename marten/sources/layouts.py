@@ -34,24 +34,30 @@ def read_year(spark: SparkSession, path: str, year: int, year_col: str = "year")
     return spark.read.parquet(path).filter(F.col(year_col) == F.lit(year))
 
 
-def write_bucketed(df: DataFrame, key: str, buckets: int, table: str, path: str) -> None:
-    """Save ``df`` as a catalog table at ``path``, hash-bucketed and sorted by ``key``.
+def bucket_of(key: str, buckets: int) -> Column:
+    """Bucket number of an integer id; ids at a fixed stride fall into few buckets."""
+    return F.pmod(F.col(key), F.lit(buckets)).cast("int")
 
-    Equality lookups on literal keys then read only the matching buckets, and
-    joins with another table bucketed the same way need no shuffle.
+
+def write_bucketed(df: DataFrame, key: str, buckets: int, path: str) -> None:
+    """Store ``df`` at ``path`` with one folder per bucket of the integer ``key``.
+
+    Files are cut by ranges of ``key`` within a bucket, so a large bucket is
+    written and read by several tasks.
     """
-    (df.write.mode("overwrite").bucketBy(buckets, key).sortBy(key)
-       .option("path", path).saveAsTable(table))
+    (df.withColumn("bucket", bucket_of(key, buckets)).repartitionByRange("bucket", key)
+       .sortWithinPartitions("bucket", key).write.partitionBy("bucket").parquet(path))
 
 
-def lookup_keys(spark: SparkSession, table: str, key: str, values: Sequence[object]) -> DataFrame:
-    """Rows of a bucketed table whose ``key`` is one of ``values`` (a literal list).
+def lookup_keys(spark: SparkSession, path: str, key: str, buckets: int, wanted: DataFrame) -> DataFrame:
+    """Rows of a bucketed table whose ``key`` is in the column ``key`` of ``wanted``.
 
-    The scan is forced to be bucket-aware so that pruning reads only the
-    buckets the values hash to.
+    Only the folders of the wanted ids' buckets are read.  Their numbers, at
+    most ``buckets``, are all that is gathered; the ids themselves are joined.
     """
-    spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
-    return spark.table(table).filter(F.col(key).isin(list(values)))
+    numbers = wanted.select(bucket_of(key, buckets).alias("bucket")).dropna().distinct().collect()
+    rows = spark.read.parquet(path).filter(F.col("bucket").isin([r.bucket for r in numbers]))
+    return rows.drop("bucket").join(wanted.select(key), key, "left_semi")
 
 
 def write_clustered(df: DataFrame, key: str, path: str, partitions: int | None = None,

@@ -1,4 +1,4 @@
-"""Sinks: replace a table over JDBC or in the shared folder."""
+"""Sinks: replace a table over JDBC or under a catalog name."""
 
 from __future__ import annotations
 
@@ -22,6 +22,13 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] |
     w.mode(mode).save()
 
 
-def replace_parquet(df: DataFrame, path: str) -> None:
-    """Replace the Parquet table at ``path`` with ``df`` (never ``df``'s own input)."""
-    df.write.mode("overwrite").parquet(path)
+def replace_table(df: DataFrame, table: str, path: str) -> None:
+    """Replace what the catalog name ``table`` shows with ``df``.
+
+    The rows are written to ``path``, a new folder, and the name is pointed at
+    it only once all of them are there: readers see the old table or the new one,
+    and a failed run leaves the old one in place.
+    """
+    df.write.parquet(path)
+    location = path.replace("`", "``")
+    df.sparkSession.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM parquet.`{location}`")

@@ -115,3 +115,10 @@ def test_uses_parquet_pushdown(spark, sf_dir):
     assert "PushedFilters" in plan and "hours" in plan
     odd = read_table(spark, sf_dir, "audition")
     assert odd.count() > 0
+
+
+def test_load_is_reported(spark, small_dir, caplog):
+    with caplog.at_level("INFO", logger="marten"):
+        media.media_weekend_minutes(spark, small_dir)
+    rows = read_table(spark, small_dir, "audition").count()
+    assert f"usage log: {rows} rows, struct<usage_geo_id:int,audition_id:bigint" in caplog.text

@@ -1,27 +1,22 @@
 """Plan-shape checks and invariants: pruning, no Python in the hot path, order independence."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from marten.operators.quality import duplicate_count, keep_first
 from marten.plans import experiment, media, realty, startups
-from marten.session import read_table, run_dir
-from marten.sources.layouts import lookup_keys, write_bucketed
+from marten.session import read_table
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_bucket_pruning_on_literal_ids(spark, small_dir):
-    folder = run_dir(spark, "plan_test_buckets")
-    flats = read_table(spark, small_dir, "flats")
-    write_bucketed(flats, "id", 8, "plan_test_flats", folder)
-    ids = [r.id for r in flats.select("id").orderBy("id").limit(2).collect()]
-    got = lookup_keys(spark, "plan_test_flats", "id", ids)
-    plan = _plan(got)
-    assert "SelectedBucketsCount" in plan and "out of 8" in plan
-    assert sorted(r.id for r in got.collect()) == sorted(ids)
+def test_lookup_reads_only_the_buckets_of_the_wanted_ids(spark, small_dir):
+    plan = _plan(realty.realty_bucketed_lookup(spark, small_dir))
+    assert len(re.findall(r"PartitionFilters: \[[^\]]*bucket#\d+ = 7\)", plan)) == 2
 
 
 @pytest.mark.parametrize("query", [

@@ -79,11 +79,7 @@ def test_adverts_by_year_rejects_out_of_range(spark, tmp_path):
 
 
 def test_bucketed_lookup(spark, small_dir):
-    out = realty.realty_bucketed_lookup(spark, small_dir).toPandas()
-    exp = duck(small_dir).execute(
-        "SELECT f.id, f.city_id, f.total_area, f.rooms, a.first_day_exposition, a.days_exposition, a.last_price "
-        "FROM flats f LEFT JOIN adverts a USING (id) WHERE f.id % 1000 = 7").fetchdf()
-    assert sorted(out["id"].tolist()) == sorted(exp["id"].tolist())
+    compare_with_sql(realty.realty_bucketed_lookup(spark, small_dir), small_dir, realty.BUCKETED_LOOKUP_SQL)
 
 
 def test_price_range_scan(spark, small_dir):
