@@ -26,6 +26,10 @@ SIMILARITY = 0.8
 SKETCHES = 12
 SMALL_BUCKET = 8
 BLOCK_WORDS = 400_000  # words sketched at once
+TILE_WORDS = 200_000  # weight of the texts on each side of a tile; a text weighs its words and TEXT_WEIGHT
+TEXT_WEIGHT = 100
+TILE_CELLS = 1 << 24  # cells of a matrix held at once
+RARE = 32  # texts
 
 _M1, _M2 = np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xC4CEB9FE1A85EC53)
 _TOP = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -123,14 +127,8 @@ def edit_distance(a: list[int], b: list[int], most: int) -> int | None:
     return distance
 
 
-def alike(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY, run: int = RUN) -> bool:
-    """Whether two lists of words share enough runs and align with few enough edits."""
-    left, right = np.unique(runs_of(a, run)), np.unique(runs_of(b, run))
-    if min(len(left), len(right)) < similarity * max(len(left), len(right)):
-        return False
-    shared = len(np.intersect1d(left, right, assume_unique=True))
-    if shared < similarity * (len(left) + len(right) - shared):
-        return False
+def aligned(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> bool:
+    """Whether edits to at most ``1 - similarity`` of the longer list's words turn one list into the other."""
     short = min(len(a), len(b))
     differs = np.flatnonzero(a[:short] != b[:short])
     head = int(differs[0]) if len(differs) else short
@@ -146,6 +144,17 @@ def alike(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY, run: int
     return True
 
 
+def alike(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY, run: int = RUN) -> bool:
+    """Whether two lists of words share enough runs and align with few enough edits."""
+    left, right = np.unique(runs_of(a, run)), np.unique(runs_of(b, run))
+    if min(len(left), len(right)) < similarity * max(len(left), len(right)):
+        return False
+    shared = len(np.intersect1d(left, right, assume_unique=True))
+    if shared < similarity * (len(left) + len(right) - shared):
+        return False
+    return aligned(a, b, similarity)
+
+
 def _lists(column: pa.Array) -> list[np.ndarray]:
     flat = column.values.to_numpy(zero_copy_only=False).astype(np.int64) & 0xFFFFFFFF
     ends = column.offsets.to_numpy()
@@ -203,41 +212,128 @@ def candidate_pairs(shared: DataFrame) -> DataFrame:
     return starred.unionByName(paired).where("a < b").distinct()
 
 
-def pairs_across_groups(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs that share two large buckets and are in different groups so far, distinct, ``a`` < ``b``.
+def shared_runs(runs: list[np.ndarray], rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Number of runs that each text of ``rows`` shares with each of ``columns``; both are positions in ``runs``."""
+    n = len(runs)
+    who = np.repeat(np.arange(n), [len(r) for r in runs])
+    _, run, texts = np.unique(np.concatenate(runs), return_inverse=True, return_counts=True)
+    order = np.argsort(run, kind="stable")
+    run, who = run[order], who[order]
+    # a run in few texts: count its pairs of texts; one in many: a column of a matrix product
+    rare = texts[run] <= RARE
+    few, few_who = run[rare], who[rare]
+    codes = [few_who[:0]]
+    for k in range(1, RARE):
+        same = few[k:] == few[:-k]
+        codes.append(few_who[:-k][same] * n + few_who[k:][same])
+    upper = np.bincount(np.concatenate(codes), minlength=n * n).astype(np.float32).reshape(n, n)
+    found = upper[np.ix_(rows, columns)] + upper[np.ix_(columns, rows)].T
+    column = np.cumsum(texts > RARE) - 1
+    many, many_who = column[run[~rare]], who[~rare]
+    width = max(1, TILE_CELLS // n)
+    for start in range(0, int((texts > RARE).sum()), width):
+        low, high = np.searchsorted(many, [start, start + width])
+        has = np.zeros((n, width), dtype=np.float32)
+        has[many_who[low:high], many[low:high] - start] = 1
+        found += has[rows] @ has[columns].T
+    return found
+
+
+def links_between_groups(
+    ids: np.ndarray, roots: np.ndarray, outside: np.ndarray, words: list[np.ndarray], similarity: float = SIMILARITY
+) -> list[tuple[int, int]]:
+    """Links that join the groups ``roots`` of near duplicates, one for each two groups joined.
+
+    Texts marked ``outside`` are compared with the unmarked ones; a text may occur once with each mark.
+    """
+    ids, first, at = np.unique(ids, return_index=True, return_inverse=True)
+    row, column = np.zeros(len(ids), dtype=bool), np.zeros(len(ids), dtype=bool)
+    row[at[outside]], column[at[~outside]] = True, True
+    roots, words = roots[first], [words[i] for i in first]
+    runs = [np.unique(runs_of(w)) for w in words]
+    sizes = np.array([len(r) for r in runs])
+    left = np.arange(len(ids))
+    while len(left):  # a text with too many runs of its own is like no other text here
+        _, run, texts = np.unique(np.concatenate([runs[i] for i in left]), return_inverse=True, return_counts=True)
+        common = np.add.reduceat((texts[run] > 1).astype(np.int64), np.cumsum(sizes[left]) - sizes[left])
+        able = common >= similarity * sizes[left]
+        if able.all():
+            break
+        left = left[able]
+    rows, columns = np.flatnonzero(row[left]), np.flatnonzero(column[left])
+    if not len(rows) or not len(columns):
+        return []
+    shared = shared_runs([runs[i] for i in left], rows, columns)
+    rows, columns = left[rows], left[columns]
+    either = sizes[rows][:, None] + sizes[columns][None, :] - shared
+    a, b = np.nonzero((shared >= similarity * either) & (roots[rows][:, None] != roots[columns][None, :]))
+    nearest = np.argsort(-shared[a, b] / either[a, b], kind="stable")
+    into: dict[int, int] = {}
+
+    def group(root: int) -> int:
+        while root in into:
+            root = into[root]
+        return root
+
+    links = []
+    for i, j in zip(rows[a[nearest]].tolist(), columns[b[nearest]].tolist()):
+        one, other = group(int(roots[i])), group(int(roots[j]))
+        if one != other and aligned(words[i], words[j], similarity):
+            into[one] = other
+            links.append((int(ids[i]), int(ids[j])))
+    return links
+
+
+def _linked(tile: pa.Table) -> pa.Table:
+    tile = tile.combine_chunks()
+    words = [w for chunk in tile.column("words").chunks for w in _lists(chunk)]
+    links = links_between_groups(*(tile.column(c).to_numpy() for c in ("rep", "root", "outside")), words)
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def links_across_groups(shared: DataFrame, groups: DataFrame, words: DataFrame) -> DataFrame:
+    """Links between texts that share a large bucket and are in different groups so far.
 
     They are what pairing with the central text alone can miss: two texts alike
-    that are both unlike that text.  Texts that share 80 % of their runs agree in
-    seven or eight of twelve sketches, so asking for two loses none in practice and
-    spares the pairs of texts that have only a passage in common.  Only texts
-    outside a bucket's largest group are paired with the others.
+    that are both unlike that text.  The texts outside a bucket's largest group
+    are compared with all its texts, in tiles of bounded size, each a task's
+    work; only the links found leave a tile, never its pairs.
     """
     root = groups.select(F.col("node").alias("rep"), "root")
+    weights = words.select(F.col("id").alias("rep"), (F.size("words") + TEXT_WEIGHT).alias("weight"))
     placed = stored(
-        shared.where(F.col("n") > SMALL_BUCKET).join(root, "rep", "left").select("key", "rep", F.coalesce("root", "rep").alias("root")),
+        shared.where(F.col("n") > SMALL_BUCKET)
+        .join(root, "rep", "left")
+        .join(weights, "rep")
+        .select("key", "rep", F.coalesce("root", "rep").alias("root"), "weight"),
         "placed",
     )
-    mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
-    held = placed.join(mixed, "key").groupBy("rep", "root").agg(F.sort_array(F.collect_set("key")).alias("keys"))
-    doubles = F.flatten(
-        F.transform("keys", lambda k, i: F.transform(F.slice("keys", i + 2, SKETCHES), lambda other: F.xxhash64(k, other)))
-    )
-    both = stored(held.select("rep", "root", F.explode(doubles).alias("two")), "doubles")
-    sizes = both.groupBy("two", "root").agg(F.count("*").alias("size"))
-    largest = stored(
-        sizes.groupBy("two")
-        .agg(F.max(F.struct("size", "root")).getField("root").alias("largest"), F.count("*").alias("groups"))
+    mixed = stored(
+        placed.groupBy("key", "root")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("key")
+        .agg(F.sum("weight").alias("total"), F.max(F.struct("weight", "root")).alias("largest"), F.count("*").alias("groups"))
         .where("groups > 1")
-        .select("two", "largest"),
-        "largest",
+        .select(
+            "key",
+            F.col("largest.root").alias("largest"),
+            F.ceil(F.col("total") / TILE_WORDS).alias("columns"),
+            F.ceil((F.col("total") - F.col("largest.weight")) / TILE_WORDS).alias("rows"),
+        ),
+        "mixed",
     )
-    outside = both.join(largest, "two").where("root <> largest").select("two", F.col("rep").alias("x"), F.col("root").alias("root_x"))
-    return (
-        outside.join(both, "two")
-        .where("root <> root_x")
-        .select(F.least("x", "rep").alias("a"), F.greatest("x", "rep").alias("b"))
-        .distinct()
+    texts = placed.join(mixed, "key")
+    spot = F.xxhash64("rep", "key")
+    every = texts.select(
+        "key", "rep", "root", F.lit(False).alias("outside"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1)).alias("row"), F.pmod(spot, "columns").alias("column"),
+    )
+    outside = texts.where("root <> largest").select(
+        "key", "rep", "root", F.lit(True).alias("outside"),
+        F.pmod(spot, "rows").alias("row"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("columns") - 1)).alias("column"),
     )
+    tiles = every.unionByName(outside).join(words.withColumnRenamed("id", "rep"), "rep")
+    return tiles.groupBy("key", "row", "column").applyInArrow(_linked, "a long, b long")
 
 
 def verified_links(pairs: DataFrame, words: DataFrame) -> DataFrame:
@@ -278,7 +374,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "words",
     )
     groups = stored(components(verified_links(stored(candidate_pairs(shared), "pairs"), words)), "first_groups")
-    missed = stored(verified_links(stored(pairs_across_groups(shared, groups), "more_pairs"), words), "more_links")
+    missed = stored(links_across_groups(shared, groups, words), "more_links")
     groups = merged(groups, missed)
     grouped = stored(
         classes.select("h1", "h2", "rep")

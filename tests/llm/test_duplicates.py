@@ -111,6 +111,28 @@ def test_copies_unlike_the_central_text_are_found(make_docs):
     assert {r.doc_id: r.group_id for r in found} == roots_of(links, range(60))
 
 
+def test_links_between_groups_join_what_comparing_all_texts_joins(monkeypatch):
+    # made-up texts: edited copies of three word lists, and texts with only a passage in common
+    monkeypatch.setattr(order_minhash, "RARE", 4)
+    monkeypatch.setattr(order_minhash, "TILE_CELLS", 2_000)
+    rng = np.random.default_rng(6)
+    bases = rng.integers(0, 1 << 32, (3, 150))
+    words = []
+    for i in range(90):
+        text = bases[i % 3].copy()
+        text[rng.choice(150, i % 7, replace=False)] = rng.integers(0, 1 << 32, i % 7)
+        words.append(np.concatenate([text[:40], rng.integers(0, 1 << 32, 110)]) if i % 10 == 0 else text)
+    ids = np.arange(90)
+    links = [(i, j) for i in range(90) for j in range(i + 1, 90) if order_minhash.alike(words[i], words[j])]
+    assert len(links) > 100
+    twice = np.concatenate([ids, ids])
+    found = order_minhash.links_between_groups(twice, twice, np.arange(180) < 90, words + words)
+    assert all(tuple(sorted(link)) in links for link in found)
+    assert roots_of(found, range(90)) == roots_of(links, range(90))
+    assert order_minhash.links_between_groups(ids, ids * 0, ids < 45, words) == []
+    assert order_minhash.links_between_groups(ids, ids, ids < 0, words) == []
+
+
 def test_near_duplicates_of_odd_rows(make_docs):
     words = [f"w{i}" for i in range(200)]
     text = " ".join(words)
