@@ -291,23 +291,32 @@ def _linked(tile: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
+def without_company(words: DataFrame, similarity: float = SIMILARITY, run: int = RUN) -> DataFrame:
+    """``rep`` of texts with so many runs that no other text has that none can be a near duplicate."""
+    last = F.greatest(F.size("words") - run + 1, F.lit(1))
+    runs = F.array_distinct(F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice("words", i, run))))
+    listed = words.select(F.col("id").alias("rep"), runs.alias("runs")).select("rep", F.size("runs").alias("size"), F.explode("runs").alias("run"))
+    own = listed.groupBy("run").agg(F.count("*").alias("texts"), F.min("rep").alias("rep"), F.min("size").alias("size")).where("texts = 1")
+    return own.groupBy("rep", "size").agg(F.count("*").alias("own")).where(F.col("own") > (1 - similarity) * F.col("size") + 1e-9).select("rep")
+
+
 def links_across_groups(shared: DataFrame, groups: DataFrame, words: DataFrame) -> DataFrame:
     """Links between texts that share a large bucket and are in different groups so far.
 
     They are what pairing with the central text alone can miss: two texts alike
     that are both unlike that text.  The texts outside a bucket's largest group
     are compared with all its texts, in tiles of bounded size, each a task's
-    work; only the links found leave a tile, never its pairs.
+    work; only the links found leave a tile, never its pairs.  Texts that can
+    have no near duplicate are left out first.
     """
     root = groups.select(F.col("node").alias("rep"), "root")
+    held = shared.where(F.col("n") > SMALL_BUCKET).join(root, "rep", "left").select("key", "rep", F.coalesce("root", "rep").alias("root"))
+    several = held.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
+    held = stored(held.join(several, "key"), "held")
+    words = stored(words.join(held.select(F.col("rep").alias("id")).distinct(), "id", "left_semi"), "held_words")
+    alone = stored(without_company(words), "alone")
     weights = words.select(F.col("id").alias("rep"), (F.size("words") + TEXT_WEIGHT).alias("weight"))
-    placed = stored(
-        shared.where(F.col("n") > SMALL_BUCKET)
-        .join(root, "rep", "left")
-        .join(weights, "rep")
-        .select("key", "rep", F.coalesce("root", "rep").alias("root"), "weight"),
-        "placed",
-    )
+    placed = stored(held.join(alone, "rep", "left_anti").join(weights, "rep"), "placed")
     mixed = stored(
         placed.groupBy("key", "root")
         .agg(F.sum("weight").alias("weight"))

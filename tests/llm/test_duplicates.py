@@ -133,6 +133,24 @@ def test_links_between_groups_join_what_comparing_all_texts_joins(monkeypatch):
     assert order_minhash.links_between_groups(ids, ids, ids < 0, words) == []
 
 
+def test_texts_without_company_have_no_near_duplicate(spark):
+    # made-up word numbers: edited copies, a short text twice, one of its own and an empty one
+    rng = random.Random(9)
+    texts = []
+    for i in range(40):
+        text = list(range(100))
+        for at in rng.sample(range(100), i % 8):
+            text[at] = 1_000 + 100 * i + at
+        texts.append(text)
+    texts += [[7, 8], [7, 8], [9, 9, 9], []]
+    alone = {r.rep for r in order_minhash.without_company(spark.createDataFrame(list(enumerate(texts)), "id long, words array<int>")).collect()}
+    sets = [{tuple(t[k : k + 5]) for k in range(max(1, len(t) - 4))} for t in texts]
+    for i, own in enumerate(sets):
+        others = set().union(*(s for j, s in enumerate(sets) if j != i))
+        assert (i in alone) == (len(own - others) > 0.2 * len(own) + 1e-9)
+    assert 0 < len(alone) < len(texts)
+
+
 def test_near_duplicates_of_odd_rows(make_docs):
     words = [f"w{i}" for i in range(200)]
     text = " ".join(words)
