@@ -3,7 +3,8 @@
 Lines are parsed by a tree of fixed depth: the number of tokens, then the
 leading tokens, each token with a digit standing for any value.  Within a leaf
 a template fixes all tokens but one block of at most a fifth of them, so lines
-that differ in one variable field share a template.  A template met in several
+that differ in one variable field share a template.  Shorter lines, among them
+passages in scripts without spaces, recur only word for word.  A template met in several
 documents is kept in the first of them, the one with the smallest id, and its
 lines are dropped from all others.
 """
@@ -26,7 +27,8 @@ def template_keys(
 ) -> Column:
     """Hashes of all templates that fit a line: one for the whole line and one for each open block.
 
-    Tokens are separated by single spaces.  A line of fewer than ``min_tokens`` has no template.
+    Tokens are separated by single spaces.  A line of fewer than ``min_tokens`` has one
+    template, its exact text; a blank line has none.
     """
     # most lines hold no digit and need no replacement
     known = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"(?<! )[^ 0-9]*+[0-9][^ ]*", "<*>")).otherwise(line)
@@ -46,7 +48,8 @@ def template_keys(
             ),
         )
         whole = F.array(F.xxhash64(n, tokens))
-        return F.when(n < min_tokens, F.array().cast("array<bigint>")).when(block > 0, F.concat(whole, opened)).otherwise(whole)
+        exact = F.when(F.trim(line) == "", F.array().cast("array<bigint>")).otherwise(F.array(F.xxhash64(F.trim(line))))
+        return F.when(n < min_tokens, exact).when(block > 0, F.concat(whole, opened)).otherwise(whole)
 
     # the tokens are hashed once, and their hashes are then used in all templates
     return F.element_at(F.transform(F.array(F.transform(tokens, lambda t: F.hash(t))), keys), 1)
@@ -55,8 +58,8 @@ def template_keys(
 def drop_recurring_lines(docs: DataFrame, min_tokens: int = MIN_TOKENS) -> DataFrame:
     """Return ``docs`` with recurring lines taken out of ``text`` and their number in ``dropped_lines``.
 
-    Lines of fewer than ``min_tokens`` tokens are left alone, as are repeats
-    within one document.  A document may end up with an empty text; no row is
+    Lines of fewer than ``min_tokens`` tokens recur only word for word.  Blank
+    lines are left alone, as are repeats within one document.  A document may end up with an empty text; no row is
     removed.  Rows with a NULL text or a NULL ``doc_id`` pass unchanged, rows
     that share a ``doc_id`` count as one document, and other columns are kept.
     """

@@ -180,17 +180,27 @@ def test_recurring_lines_are_dropped(make_docs):
     rows = {r.doc_id: r.text for r in docs.collect()}
     assert found[2].text == "second own line of some text\n\nend" and found[2].dropped_lines == 2
     assert found[7].text == "" and found[7].source is None
-    assert all(found[i].text == rows[i] and found[i].dropped_lines == 0 for i in (1, 3, 4, 5, 6, None))
+    assert found[4].text == "" and found[4].dropped_lines == 1
+    assert all(found[i].text == rows[i] and found[i].dropped_lines == 0 for i in (1, 3, 5, 6, None))
     assert line_dedup.drop_recurring_lines(docs.limit(0)).count() == 0
 
 
+def test_recurring_short_and_unspaced_lines_are_dropped(make_docs):
+    # made-up texts
+    passage = "本站所有文章均由作者授权发布未经许可不得以任何形式转载或者复制"
+    docs = make_docs([(1, f"All rights reserved.\n\n{passage}\nPage 3"), (2, f"{passage}\n\nown\nAll rights reserved.\nPage 4")])
+    found = {r.doc_id: r for r in line_dedup.drop_recurring_lines(docs).collect()}
+    assert found[1].dropped_lines == 0
+    assert found[2].text == "\nown\nPage 4" and found[2].dropped_lines == 2
+
+
 def test_exact_recurring_lines_over_all_documents(spark, sf_dir, documents):
     found = line_dedup.deduplicated_lines(spark, sf_dir).toPandas().set_index("doc_id")["text"]
     seen = {}
     for doc_id, text in sorted(zip(documents["doc_id"], documents["text"])):
         kept = (found[doc_id] or "").split("\n")
         for line in set((text or "").split("\n")):
-            if len(line.split()) >= 5 and seen.setdefault(line, doc_id) != doc_id:
+            if line.strip() and seen.setdefault(line, doc_id) != doc_id:
                 assert line not in kept
 
 
