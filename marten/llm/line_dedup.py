@@ -1,7 +1,7 @@
 """Removal of lines whose template recurs across documents.
 
-Lines are parsed by a tree of fixed depth: the number of tokens, then the
-leading tokens, each token with a digit standing for any value.  Within a leaf
+Lines are parsed by a tree of fixed depth: the number of tokens, which any white
+space separates, then the leading tokens, each token with a digit standing for any value.  Within a leaf
 a template fixes all tokens but one block of at most a fifth of them, so lines
 that differ in one variable field share a template.  Shorter lines, among them
 passages in scripts without spaces, recur only word for word.  A template met in several
@@ -20,6 +20,14 @@ from marten.session import read_table
 LEADING = 3
 OPEN_SHARE = 0.2
 MIN_TOKENS = 5
+SPACE = r"[\s\x1c-\x1f\x85\p{Z}]"
+
+
+def single_spaced(line: Column) -> Column:
+    """``line`` with each run of white space as one space and none at its ends."""
+    # most lines are single-spaced already and need no replacement
+    odd = line.rlike(rf"[{SPACE}&&[^ ]]|  ")
+    return F.trim(F.when(odd, F.regexp_replace(line, f"{SPACE}+", " ")).otherwise(line))
 
 
 def template_keys(
@@ -27,12 +35,12 @@ def template_keys(
 ) -> Column:
     """Hashes of all templates that fit a line: one for the whole line and one for each open block.
 
-    Tokens are separated by single spaces.  A line of fewer than ``min_tokens`` has one
+    ``line`` is single-spaced.  A line of fewer than ``min_tokens`` has one
     template, its exact text; a blank line has none.
     """
     # most lines hold no digit and need no replacement
     known = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"(?<! )[^ 0-9]*+[0-9][^ ]*", "<*>")).otherwise(line)
-    tokens = F.split(F.trim(known), " ")
+    tokens = F.split(known, " ")
 
     def keys(tokens: Column) -> Column:
         n = F.size(tokens)
@@ -48,7 +56,7 @@ def template_keys(
             ),
         )
         whole = F.array(F.xxhash64(n, tokens))
-        exact = F.when(F.trim(line) == "", F.array().cast("array<bigint>")).otherwise(F.array(F.xxhash64(F.trim(line))))
+        exact = F.when(line == "", F.array().cast("array<bigint>")).otherwise(F.array(F.xxhash64(line)))
         return F.when(n < min_tokens, exact).when(block > 0, F.concat(whole, opened)).otherwise(whole)
 
     # the tokens are hashed once, and their hashes are then used in all templates
@@ -66,8 +74,9 @@ def drop_recurring_lines(docs: DataFrame, min_tokens: int = MIN_TOKENS) -> DataF
     numbered = docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").alias("doc"), F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
+    spaced = numbered.withColumn("line", single_spaced(F.col("line")))
     lines = stored(
-        numbered.select("doc", "line_no", F.explode(template_keys(F.col("line"), min_tokens)).alias("key")), "line_templates"
+        spaced.select("doc", "line_no", F.explode(template_keys(F.col("line"), min_tokens)).alias("key")), "line_templates"
     )
     recurring = stored(
         lines.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last"),

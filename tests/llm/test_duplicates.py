@@ -194,6 +194,16 @@ def test_recurring_short_and_unspaced_lines_are_dropped(make_docs):
     assert found[2].text == "\nown\nPage 4" and found[2].dropped_lines == 2
 
 
+def test_white_space_does_not_hide_recurring_lines(make_docs):
+    # made-up texts
+    line = "home about contact terms privacy help"
+    copies = [line.replace(" ", "\t"), line.replace("about", " about"), f"  {line}\r", line.replace(" ", "\u00a0")]
+    docs = make_docs([(1, line), *((i, f"{copy}\n\u00a0\n\t") for i, copy in enumerate(copies, 2))])
+    found = {r.doc_id: r for r in line_dedup.drop_recurring_lines(docs).collect()}
+    assert found[1].text == line
+    assert all(found[i].text == "\u00a0\n\t" for i in range(2, 6))
+
+
 def test_exact_recurring_lines_over_all_documents(spark, sf_dir, documents):
     found = line_dedup.deduplicated_lines(spark, sf_dir).toPandas().set_index("doc_id")["text"]
     seen = {}
