@@ -1,12 +1,12 @@
 """Removal of lines whose template recurs across documents.
 
 Lines are parsed by a tree of fixed depth: the number of tokens, which any white
-space separates, then the leading tokens, each token with a digit standing for any value.  Within a leaf
-a template fixes all tokens but one block of at most a fifth of them, so lines
-that differ in one variable field share a template.  Shorter lines, among them
-passages in scripts without spaces, recur only word for word.  A template met in several
-documents is kept in the first of them, the one with the smallest id, and its
-lines are dropped from all others.
+space separates, then the leading tokens, each token with a digit standing for
+any value.  Within a leaf two lines share a template if at most a fifth of their
+tokens differ, wherever these stand.  Shorter lines, among them passages in
+scripts without spaces, recur only word for word.  A line is kept in the first
+document, the one with the smallest id, and dropped from a document if an earlier
+one has a line of the same template.
 """
 
 from __future__ import annotations
@@ -20,47 +20,66 @@ from marten.session import read_table
 LEADING = 3
 OPEN_SHARE = 0.2
 MIN_TOKENS = 5
-SPACE = r"[\s\x1c-\x1f\x85\p{Z}]"
+SPACE = r"\s\x1c-\x1f\x85\p{Z}"
 
 
 def single_spaced(line: Column) -> Column:
     """``line`` with each run of white space as one space and none at its ends."""
     # most lines are single-spaced already and need no replacement
-    odd = line.rlike(rf"[{SPACE}&&[^ ]]|  ")
-    return F.trim(F.when(odd, F.regexp_replace(line, f"{SPACE}+", " ")).otherwise(line))
+    odd = line.rlike(f"[{SPACE}&&[^ ]]|  ")
+    return F.trim(F.when(odd, F.regexp_replace(line, f"[{SPACE}]+", " ")).otherwise(line))
 
 
-def template_keys(
-    line: Column, min_tokens: int = MIN_TOKENS, leading: int = LEADING, open_share: float = OPEN_SHARE
-) -> Column:
-    """Hashes of all templates that fit a line: one for the whole line and one for each open block.
+def parsed(lines: DataFrame, min_tokens: int = MIN_TOKENS) -> DataFrame:
+    """Normalise ``line`` and add ``wording``, a hash of it, and ``leaf``, one of its token count and leading tokens.
 
-    ``line`` is single-spaced.  A line of fewer than ``min_tokens`` has one
-    template, its exact text; a blank line has none.
+    Lines of fewer than ``min_tokens`` keep their digits and have no leaf.  Blank
+    lines are left out.
     """
+    line, n = F.col("line"), F.col("n_tokens")
+    spaced = lines.where(line.rlike(f"[^{SPACE}]")).withColumn("line", single_spaced(line))
+    counted = spaced.withColumn("n_tokens", F.size(F.split(line, " ")))
     # most lines hold no digit and need no replacement
-    known = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"(?<! )[^ 0-9]*+[0-9][^ ]*", "<*>")).otherwise(line)
-    tokens = F.split(known, " ")
-
-    def keys(tokens: Column) -> Column:
-        n = F.size(tokens)
-        block = F.floor(n * F.lit(open_share)).cast("int")
-        last = F.ceil((n - leading) / block).cast("int") - 1
-        opened = F.transform(
-            F.sequence(F.lit(0), last),
-            lambda k: F.xxhash64(
-                n,
-                k,
-                F.slice(tokens, 1, F.lit(leading) + k * block),
-                F.slice(tokens, F.lit(leading + 1) + (k + 1) * block, n),
-            ),
-        )
-        whole = F.array(F.xxhash64(n, tokens))
-        exact = F.when(line == "", F.array().cast("array<bigint>")).otherwise(F.array(F.xxhash64(line)))
-        return F.when(n < min_tokens, exact).when(block > 0, F.concat(whole, opened)).otherwise(whole)
-
-    # the tokens are hashed once, and their hashes are then used in all templates
-    return F.element_at(F.transform(F.array(F.transform(tokens, lambda t: F.hash(t))), keys), 1)
+    masked = F.when((n >= min_tokens) & line.rlike("[0-9]"), F.regexp_replace(line, r"(?<! )[^ 0-9]*+[0-9][^ ]*", "<*>"))
+    return counted.withColumn("line", F.coalesce(masked, line)).select(
+        "doc",
+        "line_no",
+        "line",
+        F.xxhash64("line").alias("wording"),
+        F.when(n >= min_tokens, F.xxhash64(n, F.substring_index(line, " ", LEADING))).alias("leaf"),
+    )
+
+
+def bands(tokens: Column) -> Column:
+    """Hashes of disjoint runs of tokens behind the leading ones, one run more than tokens may differ.
+
+    Two lines of a template therefore agree in at least one run.
+    """
+    n = F.size(tokens)
+    runs = F.floor(n * F.lit(OPEN_SHARE)).cast("int") + 1
+    free = F.greatest(n - LEADING, F.lit(0))
+
+    def run(k: Column) -> Column:
+        start = F.floor(k * free / runs).cast("int")
+        return F.xxhash64(k, F.slice(tokens, start + LEADING + 1, F.floor((k + 1) * free / runs).cast("int") - start))
+
+    return F.transform(F.sequence(F.lit(0), runs - 1), run)
+
+
+def varied_wordings(lines: DataFrame, wordings: DataFrame) -> DataFrame:
+    """The wordings that share a template with one that an earlier document has."""
+    leaves = wordings.where("leaf IS NOT NULL").groupBy("leaf").agg(F.min("first").alias("low"), F.max("first").alias("high"))
+    mixed = stored(wordings.join(leaves.where("low < high").select("leaf"), "leaf").select("wording", "leaf", "first"), "mixed_leaves")
+    found = lines.select(F.col("doc").alias("first"), "wording", "line").join(mixed, ["wording", "first"])
+    tokens = F.transform(F.split("line", " "), lambda t: F.hash(t))
+    samples = stored(found.select("wording", "leaf", "first", tokens.alias("tokens")), "line_samples")
+    banded = samples.withColumn("band", F.explode(bands(F.col("tokens"))))
+    late, early = banded.alias("late"), banded.alias("early")
+    differing = F.size(F.filter(F.zip_with("late.tokens", "early.tokens", lambda a, b: a != b), lambda d: d))
+    alike = differing <= F.floor(F.size("late.tokens") * F.lit(OPEN_SHARE))
+    same_band = (F.col("late.leaf") == F.col("early.leaf")) & (F.col("late.band") == F.col("early.band"))
+    varied = late.join(early, same_band & (F.col("early.first") < F.col("late.first")) & alike, "left_semi")
+    return varied.select("wording").distinct()
 
 
 def drop_recurring_lines(docs: DataFrame, min_tokens: int = MIN_TOKENS) -> DataFrame:
@@ -74,17 +93,22 @@ def drop_recurring_lines(docs: DataFrame, min_tokens: int = MIN_TOKENS) -> DataF
     numbered = docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").alias("doc"), F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
-    spaced = numbered.withColumn("line", single_spaced(F.col("line")))
-    lines = stored(
-        spaced.select("doc", "line_no", F.explode(template_keys(F.col("line"), min_tokens)).alias("key")), "line_templates"
+    # the lines themselves are parsed again where they are needed, which takes less disk than storing them
+    parsed_lines = parsed(numbered, min_tokens)
+    lines = stored(parsed_lines.drop("line"), "lines")
+    wordings = stored(
+        lines.groupBy("wording").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.max("leaf").alias("leaf")),
+        "wordings",
     )
+    varied = varied_wordings(parsed_lines, wordings).withColumn("varied", F.lit(True))
     recurring = stored(
-        lines.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last"),
-        "templates",
-    ).select("key", "first")
+        wordings.join(varied, "wording", "left").where("varied OR first < last").select("wording", "first", "varied"),
+        "recurring_lines",
+    )
     dropped = (
-        lines.join(recurring, "key")
-        .where("doc > first")
+        lines.select("doc", "line_no", "wording")
+        .join(recurring, "wording")
+        .where("varied OR doc > first")
         .groupBy("doc")
         .agg(F.collect_set("line_no").alias("line_nos"))
     )

@@ -194,6 +194,34 @@ def test_recurring_short_and_unspaced_lines_are_dropped(make_docs):
     assert found[2].text == "\nown\nPage 4" and found[2].dropped_lines == 2
 
 
+def test_lines_with_several_variable_fields_are_dropped(make_docs):
+    # made-up texts
+    line = "this story was sent in by {} who lives near {} and reads our paper every single week"
+    far = "this story was sent in by {0} who {0} near {0} and {0} our paper every single week"
+    docs = make_docs(
+        [(1, line.format("Ann", "Leeds")), (2, line.format("Bob", "York")), (3, far.format("nobody")), (4, "own\n" + line.format("Cid", "Hull"))]
+    )
+    found = {r.doc_id: r.text for r in line_dedup.drop_recurring_lines(docs).collect()}
+    assert found == {1: line.format("Ann", "Leeds"), 2: "", 3: far.format("nobody"), 4: "own"}
+
+
+def test_varied_lines_match_a_comparison_of_all_pairs(make_docs):
+    # made-up words: edited copies of one line, from none to half of the words changed
+    rng = random.Random(4)
+    texts = []
+    for _ in range(80):
+        n = rng.choice([5, 9, 20])
+        words = [f"w{chr(97 + i)}" for i in range(n)]
+        for at in rng.sample(range(3, n), rng.randint(0, min(n - 3, n // 2))):
+            words[at] = rng.choice(["red", "blue", "green"])
+        texts.append(words)
+    found = {r.doc_id: r.dropped_lines for r in line_dedup.drop_recurring_lines(make_docs([(i, " ".join(t)) for i, t in enumerate(texts)])).collect()}
+    for i, text in enumerate(texts):
+        alike = [t for t in texts[:i] if len(t) == len(text) and sum(a != b for a, b in zip(t, text)) <= len(text) // 5]
+        assert found[i] == bool(alike)
+    assert 0 < sum(found.values()) < 78
+
+
 def test_white_space_does_not_hide_recurring_lines(make_docs):
     # made-up texts
     line = "home about contact terms privacy help"
