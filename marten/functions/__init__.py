@@ -6,6 +6,7 @@ from marten.functions.columns import (
     days_between,
     fill_midpoint,
     has,
+    hours_between,
     is_weekend,
     label,
     normal_cdf,

@@ -120,6 +120,13 @@ def days_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.when(span < F.expr("INTERVAL '1' DAY") * days, days - 1).otherwise(days).cast("long")
 
 
+def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Elapsed hours from ``start`` to ``end`` with their fraction, whatever the session time zone."""
+    span = _col(end).cast("timestamp_ntz") - _col(start).cast("timestamp_ntz")
+    days, hours, minutes, seconds = (F.extract(F.lit(unit), span) for unit in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    return ((days * 24 + hours) * 3600 + minutes * 60 + seconds).cast("double") / 3600
+
+
 def fill_midpoint(c: ColumnOrName, first: ColumnOrName, last: ColumnOrName) -> Column:
     """Fill a NULL timestamp with the midpoint of ``first`` and ``last``."""
     f = _col(first)

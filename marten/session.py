@@ -54,6 +54,17 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
 
 
+def saved(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a fresh folder of the shared storage and read it back.
+
+    Values that depend on how rows are spread over tasks stay as they are from
+    then on, and a lost executor costs one step instead of the whole lineage.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def input_state(spark: SparkSession, path: str) -> tuple:
     """Number, size and change times of the files at ``path`` in one row; no file is opened."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
