@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marten.functions import normal_cdf
 from marten.operators.quality import duplicate_count, null_profile
 from marten.operators.stats import proportion_ztest
 from marten.operators.windows import running_totals
@@ -18,6 +19,7 @@ from marten.session import read_table
 from marten.sources.files import read_csv_inferred
 
 TEST = "checkout_redesign_test"
+WITHIN_95 = 1.959964  # deviations around the mean that hold 95 % of a normal distribution
 INPUTS = ("ab_users", "ab_participants", "ab_sessions", "ab_purchases")
 
 
@@ -104,6 +106,33 @@ def cumulative_metrics(participants: DataFrame, purchases: DataFrame, test: str
     )
 
 
+def revenue_effect(participants: DataFrame, users: DataFrame, purchases: DataFrame, test: str = TEST,
+                   arms: tuple[str, str] = ("A", "B")) -> DataFrame:
+    """Difference in revenue per registered participant between two arms, with its 95 % interval and p-value.
+
+    Users without a purchase count with 0, copies of a purchase count once, and
+    a user in both arms counts in each.  Means and variances come from sums that
+    tasks merge, one row per user.
+    """
+    in_arms = _arm(participants, test).filter(F.col("group").isin(*arms)).select("user_id", "group").distinct() \
+        .join(users.select("user_id"), "user_id", "left_semi")
+    spent = purchases.select("purchase_id", "user_id", "revenue").dropDuplicates(["purchase_id"]) \
+        .groupBy("user_id").agg(F.sum("revenue").alias("revenue"))
+    per_user = in_arms.join(spent, "user_id", "left").withColumn("revenue", F.coalesce("revenue", F.lit(0.0)))
+    here = {x: F.when(F.col("group") == arm, F.col("revenue")) for x, arm in zip("ab", arms)}
+    found = per_user.agg(
+        *[F.count(here[x]).alias(f"n_{x}") for x in "ab"],
+        *[F.avg(here[x]).alias(f"mean_{x}") for x in "ab"],
+        *[F.var_samp(here[x]).alias(f"var_{x}") for x in "ab"],
+    )
+    parts = [F.when(F.col(f"n_{x}") > 1, F.col(f"var_{x}") / F.col(f"n_{x}")) for x in "ab"]
+    diff, se = F.col("diff"), F.col("se")
+    return found.withColumns({"diff": F.col("mean_b") - F.col("mean_a"), "se": F.sqrt(parts[0] + parts[1])}).select(
+        "n_a", "n_b", "mean_a", "mean_b", "diff", "se",
+        (diff - WITHIN_95 * se).alias("low"), (diff + WITHIN_95 * se).alias("high"),
+        F.when(se > 0, 2 * normal_cdf(-F.abs(diff) / se)).alias("p_value"))
+
+
 def ztest(participants: DataFrame, users: DataFrame, purchases: DataFrame, test: str = TEST,
           alpha: float = 0.05) -> DataFrame:
     """Two-proportion z-test of arm A against arm B on conversion (both one-sided alternatives)."""
@@ -153,6 +182,10 @@ def ab_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
                       read_table(spark, base_dir, "ab_purchases"))
 
 
+def ab_revenue_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    return revenue_effect(*(read_table(spark, base_dir, t) for t in ("ab_participants", "ab_users", "ab_purchases")))
+
+
 def ab_cumulative_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return cumulative_metrics(read_table(spark, base_dir, "ab_participants"),
                               read_table(spark, base_dir, "ab_purchases"))
@@ -268,3 +301,14 @@ INPUT_REVIEW_SQL = "\nUNION ALL\n".join(
     f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS surplus_rows FROM {t}"
     for t, cols in INPUT_TYPES.items() for c, ty in cols
 )
+
+REVENUE_EFFECT_SQL = """
+WITH p AS (SELECT DISTINCT ON (purchase_id) user_id, coalesce(revenue, 0) AS revenue FROM ab_purchases),
+u AS (SELECT DISTINCT "group" AS arm, user_id FROM ab_participants
+      WHERE ab_test = 'checkout_redesign_test' AND user_id IN (SELECT user_id FROM ab_users)),
+r AS (SELECT arm, user_id, coalesce(sum(revenue), 0) AS x FROM u LEFT JOIN p USING (user_id) GROUP BY ALL),
+a AS (SELECT count(*) AS n_a, avg(x) AS mean_a, var_samp(x) AS v_a FROM r WHERE arm = 'A'),
+b AS (SELECT count(*) AS n_b, avg(x) AS mean_b, var_samp(x) AS v_b FROM r WHERE arm = 'B'),
+e AS (SELECT n_a, n_b, mean_a, mean_b, mean_b - mean_a AS diff, sqrt(v_a / n_a + v_b / n_b) AS se FROM a, b)
+SELECT *, diff - 1.959964 * se AS low, diff + 1.959964 * se AS high FROM e
+"""

@@ -67,6 +67,21 @@ def owned_games(players: DataFrame, purchased: DataFrame, games: DataFrame) -> D
         .select("player_id", F.col("title").alias("game_title"), "genres")
 
 
+def owned_games_wide(spark: SparkSession, namespace: str) -> DataFrame:
+    """Every purchase with all columns of its player and game, sorted by country and developer, NULL last.
+
+    Reads the tables ``players``, ``purchased_games`` and ``games`` of ``namespace``.
+    Players need a creation date and games a title; the text ``NULL``, as exports
+    write it, is none.
+    """
+    players, purchased, games = (spark.table(f"{namespace}.{t}") for t in ("players", "purchased_games", "games"))
+    titled = games.filter(F.col("title") != "NULL")  # leaves out NULL too
+    return players.filter(F.col("created").isNotNull()) \
+        .join(purchased.select("player_id", "game_id").distinct(), "player_id").join(titled, "game_id") \
+        .select("player_id", "country", "created", "game_id", "title", "developers", "genres") \
+        .orderBy(F.asc_nulls_last("country"), F.asc_nulls_last("developers"))
+
+
 def change_reviews(reviews: DataFrame, new_review: DataFrame, new_text: str) -> DataFrame:
     """Delete the review with the smallest id, append ``new_review`` and rewrite the
     text of the review with the second smallest id.

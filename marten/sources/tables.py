@@ -1,4 +1,4 @@
-"""Row changes on immutable files: copy-on-write update, delete and widening.
+"""Tables of a namespace in Spark's catalog, and row changes on immutable files.
 
 Parquet files cannot be changed in place, so each change returns a new
 DataFrame that the caller writes to a new location.
@@ -12,6 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def save_tables(tables: Mapping[str, DataFrame], namespace: str, path: str) -> None:
+    """Store each of ``tables`` under ``path``, a new folder, as the table ``namespace.<name>`` of the catalog.
+
+    A table of that name is replaced; its old files stay where they are.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+    for name, rows in tables.items():
+        rows.write.mode("overwrite").option("path", f"{path}/{name}").saveAsTable(f"{namespace}.{name}")
+
+
 def update_where(df: DataFrame, cond: Column, assignments: Mapping[str, Column | object]) -> DataFrame:
     """Set columns on rows where ``cond`` is true; rows where it is false or NULL keep their values."""
     hit = F.coalesce(cond, F.lit(False))

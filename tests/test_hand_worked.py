@@ -35,6 +35,29 @@ def test_top_authors(service):
     assert rows == [("А", 13.0, 1, 4.0), ("В", 0.0, 0, None)]
 
 
+PLACE_LOG = "usage_country_name string, usage_geo_id_name string, usage_platform_ru string, hours double"
+
+
+def test_top_cities(spark):
+    android, home = "Книжник Android", "Россия"
+    log = spark.createDataFrame([
+        (home, "А", IOS, 2.0), (home, "А", android, 3.6), (home, "А", WEB, 90.0), (home, "А", IOS, -4.0),
+        (home, "Б", android, 6.4), (home, "В", IOS, 6.0), (home, "Г", IOS, 1.0), (home, "Г", IOS, None),
+        (home, "Южный федеральный округ", IOS, 50.0), (home, "Россия", IOS, 50.0), ("Чехия", "Прага", IOS, 50.0)], PLACE_LOG)
+    rows = [tuple(r) for r in media.top_cities(log, k=3).collect()]
+    assert rows == [("А", 6.0, 2.0, 4.0), ("Б", 6.0, 0.0, 6.0), ("В", 6.0, 6.0, 0.0)]
+
+
+def test_variation_anomaly(spark):
+    android = "Книжник Android"
+    hours = {("X", IOS): [1.0, 3.0], ("X", android): [2.0, 2.0], ("Y", IOS): [4.0, 5.0], ("Z", WEB): [1.0, 99.0],
+             ("Y", android): [7.0, -50.0, None]}
+    log = spark.createDataFrame([(c, p, h) for (c, p), hs in hours.items() for h in hs],
+                                "usage_country_name string, usage_platform_ru string, hours_sessions_long double")
+    # deviation over mean: sqrt(2) / 2 for X on iOS, 0 for X on Android, 0.71 / 4.5 for Y; one row has no deviation
+    assert {tuple(r) for r in media.variation_anomaly(log).collect()} == {("X", IOS, 0.71), ("X", android, 0.0)}
+
+
 def test_activity_mart(spark):
     day = datetime.datetime(2024, 5, 1)
     tables = [

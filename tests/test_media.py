@@ -5,7 +5,6 @@ from marten.session import read_table
 from tests.conftest import compare_with_sql, duck
 
 CASES = [
-    (media.media_top_cities, media.TOP_CITIES_SQL),
     (media.media_user_segments, media.USER_SEGMENTS_SQL),
     (media.media_weekday_weekend, media.WEEKDAY_WEEKEND_SQL),
     (media.media_latest_version, media.LATEST_VERSION_SQL),
@@ -13,7 +12,6 @@ CASES = [
     (media.media_tag_count, media.TAG_COUNT_SQL),
     (media.media_missing_tag, media.MISSING_TAG_SQL),
     (media.media_tag_breadth, media.TAG_BREADTH_SQL),
-    (media.media_variation_anomaly, media.VARIATION_ANOMALY_SQL),
     (media.media_weekend_minutes, media.WEEKEND_MINUTES_SQL),
     (media.media_join_coverage, media.JOIN_COVERAGE_SQL),
     (media.media_catalog_key_checks, media.CATALOG_KEY_CHECKS_SQL),
