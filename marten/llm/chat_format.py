@@ -58,14 +58,18 @@ def turns_in(formatted: Column) -> Column:
     def inner(part: Column) -> Column:  # between the line ends that belong to the markers
         return unescaped(F.substring(part, F.lit(2), F.length(part) - 2))
 
-    def turn(piece: Column) -> Column:
-        parts = F.split(piece, rf"(?<!\\){MARKER}")
+    def turn(split: Column) -> Column:
+        piece, parts = split["piece"], split["parts"]
         framed = [parts[i].startswith("\n") & parts[i].endswith("\n") & (F.length(parts[i]) > 1) for i in (1, 2)]
         whole = piece.startswith("<turn>") & (F.size(parts) == 3) & framed[0] & framed[1]
         return F.when(whole, F.struct(inner(parts[1]).alias("role"), inner(parts[2]).alias("text")))
 
-    pieces = F.split(formatted, r"(?<!\\)</turn>\n")
-    return F.transform(F.slice(pieces, F.lit(1), F.size(pieces) - 1), turn)
+    def cut(pieces: Column) -> Column:
+        parts = F.transform(pieces, lambda p: F.struct(p.alias("piece"), F.split(p, rf"(?<!\\){MARKER}").alias("parts")))
+        return F.transform(F.slice(parts, F.lit(1), F.size(pieces) - 1), turn)
+
+    # arrays of one and inner transforms: each text is split once, however often the parts are named
+    return F.get(F.transform(F.array(F.split(formatted, r"(?<!\\)</turn>\n")), cut), F.lit(0))
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:

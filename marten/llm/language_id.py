@@ -8,12 +8,12 @@ weights, and the language that wins most pairs is the prediction.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +33,7 @@ FAMILIES = {
 }
 
 _FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes}
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 FEATURES = Features(orders=(1, 2, 3), words=True, bits=16)
 SCALE = 30.0  # mean feature weights are small; margins are this many times larger
 

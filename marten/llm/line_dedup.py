@@ -40,10 +40,9 @@ def parsed(lines: DataFrame, min_tokens: int = MIN_TOKENS) -> DataFrame:
     spaced = lines.where(line.rlike(f"[^{SPACE}]")).withColumn("line", single_spaced(line))
     counted = spaced.withColumn("n_tokens", F.size(F.split(line, " ")))
     # most lines hold no digit and need no replacement
-    masked = F.when((n >= min_tokens) & line.rlike("[0-9]"), F.regexp_replace(line, r"(?<! )[^ 0-9]*+[0-9][^ ]*", "<*>"))
+    masked = F.when((n >= min_tokens) & line.rlike("[0-9]"), F.regexp_replace(line, r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*", "<*>"))
     return counted.withColumn("line", F.coalesce(masked, line)).select(
-        "doc",
-        "line_no",
+        *(c for c in lines.columns if c != "line"),
         "line",
         F.xxhash64("line").alias("wording"),
         F.when(n >= min_tokens, F.xxhash64(n, F.substring_index(line, " ", LEADING))).alias("leaf"),
@@ -88,10 +87,11 @@ def drop_recurring_lines(docs: DataFrame, min_tokens: int = MIN_TOKENS) -> DataF
     Lines of fewer than ``min_tokens`` tokens recur only word for word.  Blank
     lines are left alone, as are repeats within one document.  A document may end up with an empty text; no row is
     removed.  Rows with a NULL text or a NULL ``doc_id`` pass unchanged, rows
-    that share a ``doc_id`` count as one document, and other columns are kept.
+    that share a ``doc_id`` count as one document, each with its own lines, and
+    other columns are kept.
     """
     numbered = docs.where(F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").alias("doc"), F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+        F.col("doc_id").alias("doc"), F.xxhash64("text").alias("copy"), F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
     # the lines themselves are parsed again where they are needed, which takes less disk than storing them
     parsed_lines = parsed(numbered, min_tokens)
@@ -106,22 +106,23 @@ def drop_recurring_lines(docs: DataFrame, min_tokens: int = MIN_TOKENS) -> DataF
         "recurring_lines",
     )
     dropped = (
-        lines.select("doc", "line_no", "wording")
+        lines.select("doc", "copy", "line_no", "wording")
         .join(recurring, "wording")
         .where("varied OR doc > first")
-        .groupBy("doc")
-        .agg(F.collect_set("line_no").alias("line_nos"))
+        .groupBy(F.col("doc").alias("__doc"), F.col("copy").alias("__copy"))
+        .agg(F.collect_set("line_no").alias("__line_nos"))
     )
     parts = F.split("text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("line_nos"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("__line_nos"))
     cleaned = F.element_at(
         F.transform(F.array(parts), lambda all_lines: F.array_join(F.transform(kept, lambda i: F.get(all_lines, i)), "\n")), 1
     )
-    has_drops = F.col("line_nos").isNotNull() & F.col("text").isNotNull()
-    joined = docs.join(dropped, F.col("doc_id") == F.col("doc"), "left")
+    has_drops = F.col("__line_nos").isNotNull()
+    own = (F.col("doc_id") == F.col("__doc")) & (F.xxhash64("text") == F.col("__copy"))
+    joined = docs.join(dropped, own, "left")
     return joined.select(
         *[F.when(has_drops, cleaned).otherwise(F.col("text")).alias("text") if c == "text" else docs[c] for c in docs.columns],
-        F.when(has_drops, F.size("line_nos")).otherwise(0).alias("dropped_lines"),
+        F.when(has_drops, F.size("__line_nos")).otherwise(0).alias("dropped_lines"),
     )
 
 

@@ -45,15 +45,10 @@ def fingerprint(signatures: Column) -> Column:
     return F.array_join(F.transform(signatures, lambda s: F.hex(s.bitwiseAND(F.lit(0xFFFFFFFF)))), ",")
 
 
-def likeness(a: Column, b: Column, at_least: float = 0.05) -> Column:
-    """Jaccard similarity of two signature sets.
-
-    The ratio of the set lengths is an upper bound; where it is under
-    ``at_least`` the sets are not compared and the likeness is 0.
-    """
-    small, large = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))
+def likeness(a: Column, b: Column) -> Column:
+    """Jaccard similarity of two signature sets."""
     shared = F.size(F.array_intersect(a, b))
-    return F.when(small < large * F.lit(at_least), 0.0).otherwise(shared / (F.size(a) + F.size(b) - shared))
+    return shared / (F.size(a) + F.size(b) - shared)
 
 
 def with_next(docs: DataFrame, parts: int) -> DataFrame:

@@ -34,6 +34,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
     refer to it.  A NULL ``html`` is an empty payload; a NULL ``url`` leaves the
     target out.
     """
+    pages = pages.select("page_id", "url", "html")
     payload = F.coalesce("html", F.lit(""))
     digest = F.sha2(payload.cast("binary"), 256)
     small = pages.select("page_id", digest.alias("digest"), _octets(payload).alias("length"))
@@ -154,6 +155,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
             _field(F.col("header"), "WARC-Payload-Digest").alias("noted_digest"),
             _field(F.col("header"), "X-Payload-Length").alias("noted_length"),
             _payload_digest(F.col("value")).alias("digest"),
+            *_content(F.col("value")),
         ),
         "record_candidates",
     )
@@ -167,9 +169,13 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     records = chunks.join(reached.where("piece = 0").select("file", "row", "pieces"), ["file", "row"])
     split = reached.where("pieces > 1")
     if not split.isEmpty():
-        # payloads that hold the opening words were read in several chunks; they are put together again
+        # payloads that hold the opening words were read in several chunks; they are put together again.
+        # The files are read once more for that, maybe in other splits, so chunks are found by what they hold
+        parts = split.join(chunks.select("file", "row", "h1", "h2"), ["file", "row"])
+        values = spark.read.option("lineSep", MAGIC).text(path).select("value", *_content(F.col("value")))
+        values = values.join(parts.select("h1", "h2"), ["h1", "h2"], "left_semi").dropDuplicates(["h1", "h2"])
         whole = (
-            raw.join(split, ["file", "row"])
+            parts.join(values, ["h1", "h2"])
             .groupBy("file", F.col("record").alias("row"))
             .agg(F.array_sort(F.collect_list(F.struct("piece", "value"))).alias("parts"))
             .select("file", "row", F.array_join("parts.value", MAGIC).alias("value"))
@@ -190,6 +196,11 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _content(value: Column) -> list[Column]:
+    """128 bits that stand for a chunk's text."""
+    return [F.xxhash64(value).alias("h1"), F.xxhash64(F.lit(1), value).alias("h2")]
+
+
 def _payload_digest(value: Column) -> Column:
     """SHA-256 of the ``length`` bytes behind a header of ``head`` bytes."""
     body = F.substring(value.cast("binary"), F.col("head").cast("int") + 1, F.col("length").cast("int"))

@@ -19,9 +19,9 @@ def test_language_of_held_out_documents(spark, sf_dir, documents):
 
 def test_language_of_texts_without_letters(spark, make_docs, sf_dir):
     model = language_id.fit(language_id.training_rows(read_table(spark, sf_dir, "documents")))
-    odd = make_docs([(1, None), (2, ""), (3, "12 + 3 = 15!"), (4, "the " * 100_000)]).withColumn("score", F.lit("own"))
+    odd = make_docs([(1, None), (2, ""), (3, "12 + 3 = 15!"), (4, "the " * 100_000), (5, "½"), (6, "① ②")]).withColumn("score", F.lit("own"))
     found = {r.doc_id: r for r in language_id.identify(odd, model, score="sure").collect()}
-    assert [found[i].lang_pred for i in (1, 2, 3, 4)] == ["und", "und", "und", "en"]
+    assert [found[i].lang_pred for i in range(1, 7)] == ["und", "und", "und", "en", "und", "und"]
     assert found[1].sure == 0 and found[4].score == "own"
 
 

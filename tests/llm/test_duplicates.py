@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from marten.llm import embedding_dedup, line_dedup, order_minhash, spot_signatures
 from marten.llm.components import components
@@ -222,6 +223,33 @@ def test_varied_lines_match_a_comparison_of_all_pairs(make_docs):
     assert 0 < sum(found.values()) < 78
 
 
+def test_lines_of_documents_that_share_an_id(make_docs):
+    line = "this very line is found in the first of all documents"
+    docs = make_docs([(1, line), (2, f"{line}\nown words of one row"), (2, "a line that nobody else has at all\nsecond"), (2, "x\n" + line)])
+    clashing = docs.withColumns({c: F.lit("x") for c in ("doc", "copy", "line_nos", "wording", "leaf", "first")})
+    found = sorted((r.doc_id, r.text) for r in line_dedup.drop_recurring_lines(clashing).collect())
+    assert found == [(1, line), (2, "a line that nobody else has at all\nsecond"), (2, "own words of one row"), (2, "x")]
+
+
+def test_lines_that_differ_in_short_numbers(make_docs):
+    lines = ["on 3 of 4 days 5 or 6", "on 1 of 2 days 8 or 9", "on 10 of 271 days x8 or 9,", "on some of the days five or six"]
+    found = {r.doc_id: r.dropped_lines for r in line_dedup.drop_recurring_lines(make_docs(list(enumerate(lines)))).collect()}
+    assert found == {0: 0, 1: 1, 2: 1, 3: 0}
+
+
+def test_likeness_is_the_share_of_signatures(spark, make_docs):
+    words = ["the", "of", "is", "tree", "house", "river", "stone", "cloud"]
+    random = np.random.default_rng(8)
+    texts = [" ".join(random.choice(words, size=n)) for n in (3, 2000, 5, 40, 900, 0, 7, 60)]
+    docs = make_docs(list(enumerate(texts)))
+    rows = spot_signatures.fingerprints(docs, 2).orderBy("doc_id").collect()
+    prints = [set(r.fingerprint.split(",")) for r in rows]
+    for i, row in enumerate(rows):
+        following = prints[(i + 1) % len(rows)]
+        assert row.near_next == len(prints[i] & following) / len(prints[i] | following)
+    assert 0 < min(r.near_next for r in rows if r.near_next) < 0.05
+
+
 def test_white_space_does_not_hide_recurring_lines(make_docs):
     # made-up texts
     line = "home about contact terms privacy help"

@@ -17,5 +17,14 @@ def test_stages(spark, sf_dir, documents):
     assert packed.select("doc_id").distinct().count() == single
 
 
+def test_near_copies_among_rows_that_share_an_id(spark, make_docs):
+    text = " ".join(f"word{i}" for i in range(60))
+    other = " ".join(f"else{i}" for i in range(60))
+    docs = make_docs([(1, text), (1, text), (3, text + " more"), (3, other), (None, "short")])
+    kept = corpus_pipeline.one_of_each_group(spark, docs.coalesce(1), "").collect()
+    assert sorted(r.text for r in kept) == sorted([text, other, "short"])
+    assert corpus_pipeline.one_of_each_group(spark, docs.limit(0), "").count() == 0
+
+
 def test_odd_tables(spark, odd_dir):
     assert corpus_pipeline.run(spark, odd_dir).count() > 0
