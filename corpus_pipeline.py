@@ -40,8 +40,11 @@ def without_recurring_lines(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
-    copies = order_minhash.near_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    # rows are told apart by a number of their own: several may share an id, or be the same
+    rows = stored(docs.withColumn("row__", F.monotonically_increasing_id()), "numbered_documents")
+    found = order_minhash.near_duplicates(rows.select(F.col("row__").alias("doc_id"), "text"))
+    copies = found.where("NOT kept").select(F.col("doc_id").alias("row__"))
+    return rows.join(copies, "row__", "left_anti").select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
