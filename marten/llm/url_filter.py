@@ -10,6 +10,7 @@ take precedence over the model.
 from __future__ import annotations
 
 import math
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +24,7 @@ from marten.session import read_table
 # Trades and purposes whose sites are unwanted in training text.
 UNWANTED = (
     "adult", "porn", "sex", "xxx", "escort",
-    "casino", "poker", "betting", "gambling", "slots",
+    "casino", "poker", "bet", "bets", "betting", "gambling", "slots",
     "ads", "adserver", "track", "tracker", "click", "banner",
     "spam", "malware", "phishing", "warez", "crack", "torrent",
     "viagra", "pills", "payday",
@@ -40,7 +41,8 @@ PAGE_RULES = (
 
 LONGEST_WORD = 20
 SLOTS = 1 << 16
-SEED_COUNT = 1_000  # frequency given to the unwanted words, so that hosts can be split at them
+SHORTEST_PART = 3  # letters; shorter parts hide in too many words
+SEED_SHARE = 1e-4  # share of all words that each unwanted word is taken to have at least, so that hosts split at it
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -68,38 +70,32 @@ def matching_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...]
 
 
 def word_counts(pages: DataFrame) -> DataFrame:
-    """Frequency of each lower-case Latin word in the titles of all pages, and of the unwanted words."""
-    title = F.lower(F.regexp_extract(F.coalesce("html", F.lit("")), r"<title>([^<]*)", 1))
-    words = pages.select(F.explode(F.split(title, r"[^a-z]+")).alias("word"))
-    counts = words.where(F.length("word").between(2, LONGEST_WORD)).groupBy("word").agg(F.count("*").alias("n"))
-    seeds = pages.sparkSession.createDataFrame([(w, SEED_COUNT) for w in UNWANTED], "word string, n long")
-    return counts.unionByName(seeds).groupBy("word").agg(F.sum("n").alias("n"))
+    """Frequency of each lower-case Latin word in the text of all pages, without scripts, styles and tags."""
+    text = F.regexp_replace(F.coalesce("html", F.lit("")), r"(?is)<(script|style)\b.*?</\1>|<[^>]*+>", " ")
+    words = pages.select(F.explode(F.split(F.lower(text), r"[^a-z]+")).alias("word"))
+    return words.where(F.length("word").between(SHORTEST_PART, LONGEST_WORD)).groupBy("word").agg(F.count("*").alias("n"))
 
 
-def best_split(name: str, frequencies: dict[str, int], total: int) -> list[str]:
+def best_split(name: str, frequencies: dict[str, float], total: float) -> list[str]:
     """The most probable words of a name; signs and digits separate words.
 
-    A stretch that is no known word costs more with every letter.
+    A run of letters is split only where all its parts are known words of three
+    letters or more.  Otherwise it is one word: ``essex`` holds no unwanted word.
     """
-    ends = [(0.0, 0)] + [(-math.inf, 0)] * len(name)
-    for end in range(1, len(name) + 1):
-        if not name[end - 1].isalpha():
-            ends[end] = (ends[end - 1][0], end - 1)
-            continue
-        for start in range(end - 1, max(-1, end - LONGEST_WORD - 1), -1):
-            if not name[start].isalpha():
-                break
-            n = frequencies.get(name[start:end], 0)
-            cost = math.log(n / total) if n else -math.log(total) - 3.0 * (end - start)
-            if ends[start][0] + cost > ends[end][0]:
-                ends[end] = (ends[start][0] + cost, start)
-    words, end = [], len(name)
-    while end:
-        start = ends[end][1]
-        if name[start:end].isalpha():
-            words.append(name[start:end])
-        end = start
-    return words[::-1]
+    words = []
+    for run in re.findall(r"[a-z]+", name):
+        ends = [(0.0, 0)] + [(-math.inf, 0)] * len(run)
+        for end in range(SHORTEST_PART, len(run) + 1):
+            for start in range(max(0, end - LONGEST_WORD), end - SHORTEST_PART + 1):
+                n = frequencies.get(run[start:end], 0)
+                if n and ends[start][0] + math.log(n / total) > ends[end][0]:
+                    ends[end] = (ends[start][0] + math.log(n / total), start)
+        parts, end = [], len(run) if ends[-1][0] > -math.inf else 0
+        while end:
+            parts.append(run[ends[end][1] : end])
+            end = ends[end][1]
+        words += parts[::-1] or [run]
+    return words
 
 
 def split_hosts(hosts: DataFrame, counts: DataFrame) -> DataFrame:
@@ -109,17 +105,19 @@ def split_hosts(hosts: DataFrame, counts: DataFrame) -> DataFrame:
     join, so the vocabulary may be of any size.
     """
     total = counts.agg(F.sum("n")).first()[0] or 1
+    seeds = {w: total * SEED_SHARE for w in UNWANTED if len(w) >= SHORTEST_PART}
     letters = hosts.select("host", F.explode(F.split("host", r"[^a-z]+")).alias("run")).distinct()
     places = letters.select("host", "run", F.explode(F.sequence(F.lit(1), F.length("run"))).alias("at")).where("run <> ''")
     strings = places.select(
-        "host", F.explode(F.sequence(F.lit(2), F.lit(LONGEST_WORD))).alias("size"), F.expr("substring(run, at)").alias("tail")
+        "host", F.explode(F.sequence(F.lit(SHORTEST_PART), F.lit(LONGEST_WORD))).alias("size"), F.expr("substring(run, at)").alias("tail")
     ).where(F.length("tail") >= F.col("size"))
     words = strings.select("host", F.expr("substring(tail, 1, size)").alias("word")).distinct()
     known = words.join(counts, "word").groupBy("host").agg(F.map_from_entries(F.collect_list(F.struct("word", "n"))).alias("n"))
 
     @F.pandas_udf("array<string>")
     def split(names: pd.Series, frequencies: pd.Series) -> pd.Series:
-        return pd.Series([best_split(h, dict(f) if f is not None else {}, total) for h, f in zip(names, frequencies)])
+        known = ({w: max(n, seeds.get(w, 0)) for w, n in (f or {}).items()} for f in frequencies)
+        return pd.Series([best_split(h, seeds | f, total) for h, f in zip(names, known)])
 
     return hosts.join(known, "host", "left").select("host", split("host", "n").alias("words"))
 
@@ -155,10 +153,12 @@ def fit(urls: DataFrame) -> UrlModel:
     number of URLs.
     """
     totals = {r[0]: r[1] for r in urls.groupBy("unwanted").count().collect()}
-    counts = np.ones((2, SLOTS))
+    counts = np.zeros((2, SLOTS))
     for row in urls.select("unwanted", F.explode("slots").alias("slot")).groupBy("unwanted", "slot").count().collect():
         counts[int(row[0]), row[1]] += row[2]
-    odds = np.log(counts / counts.sum(axis=1, keepdims=True))
+    seen = counts.sum(axis=0) > 0  # only words that occur are smoothed; others tell nothing
+    counts = counts + seen
+    odds = np.log(np.where(seen, counts, 1) / np.maximum(counts.sum(axis=1, keepdims=True), 1)) * seen
     return UrlModel(math.log((totals.get(True, 0) + 1) / (totals.get(False, 0) + 1)), (odds[1] - odds[0]).astype(np.float32))
 
 

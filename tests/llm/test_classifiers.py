@@ -67,6 +67,17 @@ def test_rules_and_url_parts(spark):
     assert url_filter.filter_urls(pages.limit(0)).count() == 0
 
 
+def test_unwanted_sites_are_blocked_and_others_left(spark, sf_dir):
+    pages = read_table(spark, sf_dir, "pages").select("page_id", "url", "html")
+    html = pages.first().html
+    # sites whose names only look as if they held an unwanted word; made up for the test
+    harmless = spark.createDataFrame([(-1, "http://roads.org/en/1.html", html), (-2, "http://essexlife.org/en/2.html", html)], pages.schema)
+    rows = url_filter.filter_urls(pages.unionByName(harmless), rules=()).toPandas()
+    unwanted = rows["host"].str.contains("casino|bets|ads-|spam|pills|adult")
+    assert unwanted.sum() >= 5
+    assert (rows["verdict"][unwanted] == "block").all() and (rows["verdict"][~unwanted] == "allow").all()
+
+
 def test_host_segmentation_finds_unwanted_sites(spark):
     # made-up sites for the test
     html = "<html><title>free news about garden and garden news</title></html>"
@@ -75,5 +86,6 @@ def test_host_segmentation_finds_unwanted_sites(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     verdicts = {r.page_id: r.verdict for r in url_filter.filter_urls(pages, rules=()).collect()}
     assert {verdicts[i] for i in range(60)} == {"allow"} and {verdicts[100 + i] for i in range(20)} == {"block"}
-    counts = {"garden": 5, "news": 5, "gar": 1, "den": 1}
+    counts = {"garden": 5, "news": 5, "gar": 1, "den": 1, "life": 5, "ads": 9, "sex": 9}
+    assert url_filter.best_split("essexlife.roads.uploads", counts, 50) == ["essexlife", "roads", "uploads"]
     assert url_filter.best_split("gardennews7.x", counts, 12) == ["garden", "news", "x"]
