@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marten.functions import normal_cdf
+from marten.functions import hours_between, normal_cdf
 from marten.operators.quality import duplicate_count, null_profile
 from marten.operators.stats import proportion_ztest
-from marten.operators.windows import running_totals
+from marten.operators.windows import in_ranges, running, running_totals
 from marten.session import read_table
 from marten.sources.files import read_csv_inferred
 
@@ -133,6 +133,26 @@ def revenue_effect(participants: DataFrame, users: DataFrame, purchases: DataFra
         F.when(se > 0, 2 * normal_cdf(-F.abs(diff) / se)).alias("p_value"))
 
 
+def purchase_sessions(purchases: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Every purchase with the visit it came from: the user's last session that had started by then.
+
+    Of sessions that start at one moment the largest id counts.  Visits and
+    purchases are laid on one time line per user, along which the latest visit is
+    carried forward, so nothing is paired and a very busy user is spread over tasks.
+    Copies of a purchase count once.
+    """
+    visit = F.struct("session_start", "session_id", "device", "page_counter")
+    visits = sessions.select("user_id", F.col("session_start").alias("at"), F.lit(0).alias("buys"), visit.alias("visit"))
+    bought = purchases.dropDuplicates(["purchase_id"]).select(
+        "user_id", F.col("event_dt").alias("at"), F.lit(1).alias("buys"), "purchase_id", "revenue")
+    order = ["at", "buys"]  # a session that starts with the purchase comes first
+    line = in_ranges(visits.unionByName(bought, allowMissingColumns=True), ["user_id"], order)
+    seen = running(line, ["user_id"], order, {"last": ("max", "visit")}).where("buys = 1")
+    return seen.select(
+        "purchase_id", "user_id", F.col("at").alias("event_dt"), "revenue", "last.session_id", "last.device",
+        "last.page_counter", hours_between("last.session_start", "at").alias("hours_since_start"))
+
+
 def ztest(participants: DataFrame, users: DataFrame, purchases: DataFrame, test: str = TEST,
           alpha: float = 0.05) -> DataFrame:
     """Two-proportion z-test of arm A against arm B on conversion (both one-sided alternatives)."""
@@ -186,6 +206,10 @@ def ab_revenue_effect(spark: SparkSession, base_dir: str) -> DataFrame:
     return revenue_effect(*(read_table(spark, base_dir, t) for t in ("ab_participants", "ab_users", "ab_purchases")))
 
 
+def ab_purchase_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return purchase_sessions(read_table(spark, base_dir, "ab_purchases"), read_table(spark, base_dir, "ab_sessions"))
+
+
 def ab_cumulative_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return cumulative_metrics(read_table(spark, base_dir, "ab_participants"),
                               read_table(spark, base_dir, "ab_purchases"))
@@ -302,6 +326,15 @@ INPUT_REVIEW_SQL = "\nUNION ALL\n".join(
     for t, cols in INPUT_TYPES.items() for c, ty in cols
 )
 
+PURCHASE_SESSIONS_SQL = """
+WITH p AS (SELECT DISTINCT ON (purchase_id) * FROM ab_purchases),
+s AS (SELECT user_id, session_start, max(session_id) AS session_id, arg_max(device, session_id) AS device,
+             arg_max(page_counter, session_id) AS page_counter FROM ab_sessions GROUP BY ALL)
+SELECT purchase_id, p.user_id, event_dt, revenue, session_id, device, page_counter,
+       (epoch_us(event_dt) - epoch_us(session_start)) / 3.6e9 AS hours_since_start
+FROM p ASOF LEFT JOIN s ON p.user_id = s.user_id AND p.event_dt >= s.session_start
+"""
+
 REVENUE_EFFECT_SQL = """
 WITH p AS (SELECT DISTINCT ON (purchase_id) user_id, coalesce(revenue, 0) AS revenue FROM ab_purchases),
 u AS (SELECT DISTINCT "group" AS arm, user_id FROM ab_participants

@@ -30,15 +30,20 @@ def survival(durations: DataFrame, by: str, days: str, ended: str) -> DataFrame:
     return risk.withColumn("share_left", left).where("sold > 0").select(by, days, "at_risk", "sold", "share_left")
 
 
+def in_regions(flats: DataFrame, adverts: DataFrame, cities: DataFrame) -> DataFrame:
+    """Trimmed listings with their advert and region."""
+    region = F.when(F.col("city") == MAIN_CITY, MAIN_REGION).otherwise(OTHER_REGION)
+    return trimmed_listings(flats).select("id", "city_id").join(adverts, "id").join(cities, "city_id") \
+        .withColumn("region", region)
+
+
 def time_to_sell(flats: DataFrame, adverts: DataFrame, cities: DataFrame) -> DataFrame:
     """How long trimmed listings take to sell, by region, counting those still unsold for as long as they were watched."""
     last = adverts.agg(F.max("first_day_exposition").alias("last_day"))
     watched = F.datediff("last_day", "first_day_exposition").cast("double")
     sold = F.col("days_exposition").isNotNull() & (F.col("days_exposition") <= watched)
-    region = F.when(F.col("city") == MAIN_CITY, MAIN_REGION).otherwise(OTHER_REGION)
-    listings = trimmed_listings(flats).select("id", "city_id").join(adverts, "id").join(cities, "city_id")
-    waits = listings.crossJoin(F.broadcast(last)).select(
-        region.alias("region"), F.when(sold, F.col("days_exposition")).otherwise(watched).alias("days"), sold.alias("ended"))
+    waits = in_regions(flats, adverts, cities).crossJoin(F.broadcast(last)).select(
+        "region", F.when(sold, F.col("days_exposition")).otherwise(watched).alias("days"), sold.alias("ended"))
     return survival(waits, "region", "days", "ended").withColumnRenamed("share_left", "share_unsold")
 
 
@@ -46,6 +51,28 @@ def realty_time_to_sell(spark: SparkSession, base_dir: str) -> DataFrame:
     return time_to_sell(*(read_table(spark, base_dir, t) for t in ("flats", "adverts", "realty_cities")))
 
 
+def market_stock(flats: DataFrame, adverts: DataFrame, cities: DataFrame) -> DataFrame:
+    """Listings published, sold and on the market on every day of the adverts, by region.
+
+    Listings are first counted per region and day; what follows works on the calendar.
+    """
+    published = F.col("first_day_exposition")
+    sold = F.date_add(published, F.col("days_exposition").cast("int"))
+    events = F.array(F.struct(published.alias("day"), F.lit(1).alias("published"), F.lit(0).alias("sold")),
+                     F.struct(sold.alias("day"), F.lit(0).alias("published"), F.lit(1).alias("sold")))
+    counts = in_regions(flats, adverts, cities).select("region", F.inline(events)).where("day IS NOT NULL") \
+        .groupBy("region", "day").agg(F.sum("published").alias("published"), F.sum("sold").alias("sold"))
+    days = adverts.agg(F.explode(F.sequence(F.min(published), F.max(published))).alias("day"))
+    every = counts.select("region").distinct().crossJoin(F.broadcast(days)).join(counts, ["region", "day"], "left") \
+        .withColumns({c: F.coalesce(c, F.lit(0)).cast("long") for c in ("published", "sold")})
+    so_far = Window.partitionBy("region").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return every.withColumn("on_market", F.sum(F.col("published") - F.col("sold")).over(so_far))
+
+
+def realty_market_stock(spark: SparkSession, base_dir: str) -> DataFrame:
+    return market_stock(*(read_table(spark, base_dir, t) for t in ("flats", "adverts", "realty_cities")))
+
+
 def price_estimates(flats: DataFrame, adverts: DataFrame, folds: int = 5, weight: float = 4.0,
                     levels: Sequence[Sequence[str]] = COMPARABLE) -> DataFrame:
     """A fair price for every trimmed listing from comparable ones: ``estimated_price`` and the gap to it in per cent.
@@ -96,3 +123,13 @@ r AS (SELECT *, sum(n) OVER (PARTITION BY region ORDER BY days DESC)::BIGINT AS
 s AS (SELECT *, product(1 - sold / at_risk) OVER (PARTITION BY region ORDER BY days) AS share FROM r)
 SELECT region, days::DOUBLE AS days, at_risk, sold, share AS share_unsold FROM s WHERE sold > 0
 """
+
+MARKET_STOCK_SQL = _TRIMMED_CTE + """,
+l AS (SELECT CASE WHEN city = 'Невоград' THEN 'Невоград' ELSE 'Невоградская область' END AS region,
+             first_day_exposition AS first, first_day_exposition + trunc(days_exposition)::INTEGER AS gone
+      FROM trimmed JOIN adverts USING (id) JOIN realty_cities USING (city_id)),
+d AS (SELECT unnest(generate_series(min(first_day_exposition), max(first_day_exposition), INTERVAL 1 DAY))::DATE AS day FROM adverts)
+SELECT region, day, count(*) FILTER (WHERE first = day) AS published, count(*) FILTER (WHERE gone = day) AS sold,
+       count(*) FILTER (WHERE first <= day) - count(*) FILTER (WHERE gone <= day) AS on_market
+FROM l, d GROUP BY region, day
+"""

@@ -46,3 +46,8 @@ def test_every_listing_gets_an_estimate(spark, odd_dir):
     assert got.where("estimated_price > 0").count() == listings.count()
     alone = flats.limit(1).withColumn("total_area", F.lit(0.0))
     assert market.price_estimates(alone, adverts).where("NOT coalesce(estimated_price > 0, false)").count() == 0
+
+
+def test_market_stock_matches_sql(spark, small_dir, odd_dir):
+    for folder in (small_dir, odd_dir):
+        compare_with_sql(market.realty_market_stock(spark, folder), folder, market.MARKET_STOCK_SQL)
