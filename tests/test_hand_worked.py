@@ -138,3 +138,33 @@ def test_cleaned_startups_follow_their_files(spark, small_dir, tmp_path):
     source.iloc[:10].to_parquet(table / "3.parquet", index=False)
     again = startups.startup_attrition(spark, str(tmp_path)).first()
     assert again.rows_before == lost.rows_before + 10 and again.rows_after > lost.rows_after
+
+
+def test_growing_markets(spark):
+    rows = [(2007, "Games", 9.0), (2008, "Games", 1.0), (2013, "Games", 5.0), (2014, "Games", 2.0), (2014, "Games", 4.0),
+            (2013, "Film", 5.0), (2014, "Film", 5.0), (2014, "New", 7.0), (2013, "mid", 1.0), (2014, "mid", 2.0),
+            (2013, "unknown", 1.0), (2014, "unknown", 2.0)]
+    kept = spark.createDataFrame(rows, "mid_funding_year int, market string, funding_total_usd double")
+    # Film stays level, New has no 2013, mid and unknown are no markets of their own
+    assert {tuple(r) for r in startups.growing_markets(kept).collect()} == {
+        (2008, "Games", 1.0), (2013, "Games", 5.0), (2014, "Games", 6.0)}
+
+
+def test_funding_groups(spark):
+    day = datetime.datetime(2010, 1, 1)
+    rows = [(1.0, 0, 10.0), (1.0, 900, None), (2.0, 365, 20.0), (2.0, 366, 30.0), (3.0, None, 40.0)]
+    clean = spark.createDataFrame(
+        [(n, day, None if d is None else day + datetime.timedelta(days=d), f) for n, d, f in rows],
+        "funding_rounds double, first_funding_at timestamp_ntz, last_funding_at timestamp_ntz, funding_total_usd double")
+    assert {tuple(r) for r in startups.funding_groups(clean).collect()} == {
+        ("once", 2, 0.4, 10.0, 0.1), ("till_a_year", 1, 0.2, 20.0, 0.2), ("more_than_year", 2, 0.4, 70.0, 0.7)}
+
+
+def test_funding_types(spark):
+    empty = {t: None for t in startups.FUNDING_TYPES}
+    schema = ", ".join(f"{t} double" for t in startups.FUNDING_TYPES)
+    kept = spark.createDataFrame([{**empty, "seed": 2.0, "angel": 0.0}, {**empty, "seed": 3.0, "grant": 7.0}], schema)
+    returns = spark.createDataFrame([{**empty, "seed": 1.5}, {**empty, "seed": 2.5, "angel": 4.0}], schema)
+    found = {r.funding_type: tuple(r[1:]) for r in startups.funding_types(kept, returns).collect()}
+    assert len(found) == 13
+    assert (found["seed"], found["angel"], found["grant"]) == ((5.0, 2, 4.0), (0.0, 0, 4.0), (7.0, 1, None))
