@@ -43,21 +43,30 @@ def write_bucketed(df: DataFrame, key: str, buckets: int, path: str) -> None:
     """Store ``df`` at ``path`` with one folder per bucket of the integer ``key``.
 
     Files are cut by ranges of ``key`` within a bucket, so a large bucket is
-    written and read by several tasks.
+    written and read by several tasks.  A Bloom filter on ``key`` tells of most ids
+    that a block of a file doesn't hold them.
     """
     (df.withColumn("bucket", bucket_of(key, buckets)).repartitionByRange("bucket", key)
-       .sortWithinPartitions("bucket", key).write.partitionBy("bucket").parquet(path))
+       .sortWithinPartitions("bucket", key).write.partitionBy("bucket")
+       .option(f"parquet.bloom.filter.enabled#{key}", "true").option("parquet.bloom.filter.adaptive.enabled", "true")
+       .parquet(path))
 
 
-def lookup_keys(spark: SparkSession, path: str, key: str, buckets: int, wanted: DataFrame) -> DataFrame:
+def lookup_keys(spark: SparkSession, path: str, key: str, buckets: int, wanted: DataFrame, few: int = 1000) -> DataFrame:
     """Rows of a bucketed table whose ``key`` is in the column ``key`` of ``wanted``.
 
-    Only the folders of the wanted ids' buckets are read.  Their numbers, at
-    most ``buckets``, are all that is gathered; the ids themselves are joined.
+    Up to ``few`` ids are handed to the scan itself, which then skips files' blocks
+    by their ranges and Bloom filters, however the ids scatter.  More ids are
+    joined, and only the folders of their buckets are read.
     """
+    ids = [r[0] for r in wanted.select(key).dropna().distinct().limit(few + 1).collect()]
+    rows = spark.read.parquet(path)
+    if len(ids) <= few:
+        found = F.col("bucket").isin({i % buckets for i in ids}) & F.col(key).isin(ids)
+        return rows.where(found).drop("bucket")
     numbers = wanted.select(bucket_of(key, buckets).alias("bucket")).dropna().distinct().collect()
-    rows = spark.read.parquet(path).filter(F.col("bucket").isin([r.bucket for r in numbers]))
-    return rows.drop("bucket").join(wanted.select(key), key, "left_semi")
+    return rows.where(F.col("bucket").isin([r.bucket for r in numbers])).drop("bucket").join(
+        wanted.select(key), key, "left_semi")
 
 
 def write_clustered(df: DataFrame, key: str, path: str, partitions: int | None = None,
