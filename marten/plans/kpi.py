@@ -1,4 +1,4 @@
-"""Dashboard metrics over purchases: monthly cohorts, retention, LTV and monthly activity.
+"""Dashboard metrics over purchases: monthly cohorts, retention, LTV and monthly activity; and the way from a view to a purchase.
 
 Purchases are de-duplicated on ``purchase_id`` first (repeats are copies).
 Cohorts come from one per-user aggregate joined back on the user; the
@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marten.session import read_table
+from marten.operators.quantiles import exact_quantiles
+from marten.operators.windows import in_ranges, running
+from marten.session import read_table, saved
 
 
 def _purchases(purchases: DataFrame, key: str = "purchase_id", ts: str = "event_dt") -> DataFrame:
@@ -73,6 +75,49 @@ def monthly_activity(purchases: DataFrame) -> DataFrame:
     )
 
 
+def purchase_funnel(events: DataFrame, hours: int = 24) -> DataFrame:
+    """How many of each day's viewers click and then buy within ``hours`` of their first view, and how fast.
+
+    A click must come after the view and a purchase after the first such click;
+    both may fall on the next day.  Events without a time or user are left out and
+    copies change nothing.  The next click and purchase are found by running
+    through each user's events backwards, in ranges of equal size.
+    """
+    steps = F.array(*map(F.lit, ("view", "click", "purchase")))
+    step = F.array_position(steps, F.col("event_type")).cast("int")
+    time = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', ts)")
+    known = events.where("user_id IS NOT NULL AND ts IS NOT NULL").select(
+        "user_id", F.col("ts").cast("timestamp_ntz").alias("ts"), step.alias("step")).where("step > 0")
+    # of a day's views only the first counts; other events are reduced to their distinct times
+    moment = F.when(F.col("step") == 1, F.to_date("ts").cast("timestamp_ntz")).otherwise(F.col("ts"))
+    first = known.groupBy("user_id", "step", moment.alias("moment")).agg(F.min("ts").alias("ts"))
+    # later events come first; at the same moment a view comes before a click and that before a purchase,
+    # so neither counts as following
+    back = first.select("user_id", "step", F.to_date("ts").alias("day"), (-time).alias("back"))
+    by, order = ["user_id"], ["back", "step"]
+    ranged = in_ranges(back.withColumn("bought", F.when(F.col("step") == 3, F.col("back"))), by, order)
+    buying = running(ranged, by, order, {"purchase": ("max", "bought")}, before=True)
+    clicks = buying.withColumn("clicked", F.when(F.col("step") == 2, F.struct("back", "purchase")))
+    viewers = running(clicks, by, order, {"click": ("max", "clicked")}, before=True).where("step = 1")
+
+    def within(then: str) -> F.Column:
+        """Hours from the view to ``then``, NULL if that is too late or never."""
+        passed = (F.col("back") - F.col(then)) / 3.6e9
+        return F.when(passed <= hours, passed)
+
+    waits = saved(viewers.select("day", within("click.back").alias("to_click"), within("click.purchase").alias("to_purchase")),
+                  "funnel")
+    counts = waits.groupBy("day").agg(F.count(F.lit(1)).alias("viewers"), F.count("to_click").alias("clickers"),
+                                      F.count("to_purchase").alias("buyers"))
+    median = exact_quantiles(waits, "to_purchase", [0.5], by=["day"]).select("day", F.col("q")[0].alias("median_hours"))
+    return counts.join(median, "day", "left").select(
+        "day", "viewers", "clickers", "buyers", (F.col("buyers") / F.col("viewers")).alias("conversion"), "median_hours")
+
+
+def kpi_purchase_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    return purchase_funnel(read_table(spark, base_dir, "events"))
+
+
 def kpi_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     return cohort_retention(read_table(spark, base_dir, "ab_purchases"))
 
@@ -143,3 +188,15 @@ SELECT j.platform, j.cohort_month, j.age_months, s.cohort_size, count(DISTINCT j
        count(DISTINCT j.puid) / s.cohort_size AS retention
 FROM j JOIN s USING (platform, cohort_month) GROUP BY 1, 2, 3, 4
 """
+
+PURCHASE_FUNNEL_SQL = """
+WITH e AS (SELECT DISTINCT user_id, ts, event_type FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+v AS (SELECT user_id, ts::DATE AS day, min(ts) AS start FROM e WHERE event_type = 'view' GROUP BY ALL),
+c AS (SELECT v.*, min(ts) AS click FROM v LEFT JOIN e ON e.user_id = v.user_id AND event_type = 'click'
+                                              AND ts > start AND ts <= start + INTERVAL 24 HOUR GROUP BY ALL),
+b AS (SELECT c.*, min(ts) AS bought FROM c LEFT JOIN e ON e.user_id = c.user_id AND event_type = 'purchase'
+                                               AND ts > click AND ts <= start + INTERVAL 24 HOUR GROUP BY ALL)
+SELECT day, count(*) AS viewers, count(click) AS clickers, count(bought) AS buyers, count(bought) / count(*) AS conversion,
+       median((epoch_us(bought) - epoch_us(start)) / 3.6e9) AS median_hours
+FROM b GROUP BY day
+"""

@@ -1,5 +1,5 @@
 """Game library: key checks, owned games, review changes, type widening,
-yearly history storage and the player activity mart.
+yearly history storage, reviews kept in step with a log and the player activity mart.
 
 Inputs follow the library schema: ``players(player_id, country)``,
 ``games(game_id, title, genres)``, ``purchased_games(player_id, game_id)``,
@@ -19,6 +19,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from marten.operators.quality import fk_violations, pk_violations
 from marten.sources.layouts import read_year, write_by_year
 from marten.sources.tables import delete_where, update_where
+from marten.streaming.periods import correct_periods
 
 NO_COUNTRY = "Не указана"
 
@@ -98,6 +99,33 @@ def change_reviews(reviews: DataFrame, new_review: DataFrame, new_text: str) ->
     return changed.drop("__first", "__second")
 
 
+def latest_reviews(changes: DataFrame) -> DataFrame:
+    """The reviews that a log of changes leaves: each with the values of its last change, unless that deletes it.
+
+    Among changes at the same moment a deletion wins, then the larger ``game_id``, then
+    the larger ``helpful``.  Neither the order of the changes nor repeats matter.
+    """
+    last = F.max(F.struct("changed_at", "deleted", "game_id", "helpful")).alias("last")
+    return changes.groupBy("review_id").agg(last).where("NOT last.deleted") \
+        .select("review_id", "last.game_id", "last.helpful", "last.changed_at")
+
+
+def sync_reviews(spark: SparkSession, landing: str, store: str, parts: int = 64,
+                 files_at_once: int | None = None) -> DataFrame:
+    """Apply the changes that have arrived in ``landing`` to the reviews kept in ``store`` and return all reviews.
+
+    A change has ``review_id``, ``game_id``, ``helpful``, ``changed_at`` and ``deleted``.
+    The reviews lie in ``parts`` by a hash of their id, and only those with new
+    changes are written again.  Changes are kept, deletions too, so an older one that arrives
+    late brings nothing back.  Those without an id or a time are set aside
+    (:func:`marten.streaming.periods.set_aside`).
+    """
+    columns = ["review_id", "game_id", "helpful", "changed_at", "deleted"]
+    part = F.pmod(F.xxhash64("review_id"), F.lit(parts)).cast("int")
+    usable = F.col("review_id").isNotNull() & F.col("changed_at").isNotNull()
+    return correct_periods(spark, landing, store, columns, columns, F.when(usable, part), latest_reviews, part, files_at_once)
+
+
 def widen_stored(spark: SparkSession, path: str, col: str) -> DataFrame:
     """Re-read a stored table with ``col`` widened to a 64-bit integer; no rewrite needed."""
     stored = spark.read.parquet(path).schema

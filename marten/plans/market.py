@@ -113,6 +113,53 @@ def realty_price_estimates(spark: SparkSession, base_dir: str) -> DataFrame:
     return price_estimates(read_table(spark, base_dir, "flats"), read_table(spark, base_dir, "adverts"))
 
 
+def comparable_sales(flats: DataFrame, adverts: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` sold listings closest in area to each unsold one, among those of its city, settlement type and rooms.
+
+    Gaps in area are compared after rounding to hundredths; ties go to the later
+    advert, then to the smaller id.  A NULL city, type or number of rooms is like no other.
+
+    Sold listings are first reduced to the best ``k`` of each area and put on
+    shelves of a hundredth of a square metre.  A city has no more shelves than
+    areas differ, however many listings it has, and an unsold listing needs only the
+    ``k`` nearest filled shelves on either side, and two more that rounding may tie with them.
+    """
+    kind = ["city_id", "type_id", "rooms"]
+    listings = saved(
+        trimmed_listings(flats).dropna(subset=kind).select("id", *kind, "total_area").join(
+            adverts.select("id", "first_day_exposition", "days_exposition", "last_price"), "id")
+        .withColumn("shelf", F.floor(F.col("total_area") * 100)), "comparable_listings")
+    unsold = listings.where("days_exposition IS NULL").select("id", *kind, "total_area", "shelf")
+
+    best = Window.partitionBy(*kind, "total_area").orderBy(F.desc_nulls_last("first_day_exposition"), "id")
+    age = F.coalesce(-F.unix_date("first_day_exposition"), F.lit(2**31 - 1))
+    sale = F.struct("total_area", age.alias("age"), F.col("id").alias("sold_id"),
+                    F.try_divide("last_price", "total_area").alias("price_per_area"))
+    along = Window.partitionBy(*kind).orderBy("shelf")
+    shelves = listings.where("days_exposition IS NOT NULL").withColumn("place", F.row_number().over(best)) \
+        .where(F.col("place") <= k).groupBy(*kind, "shelf").agg(F.collect_list(sale).alias("sales")) \
+        .withColumn("at", F.row_number().over(along))
+
+    asked = unsold.select(*kind, "shelf").distinct().withColumn("at", F.lit(None).cast("int"))
+    marks = asked.withColumn("asked", F.lit(True)).unionByName(
+        shelves.select(*kind, "shelf", "at").withColumn("asked", F.lit(False)))
+    nearest = F.coalesce(F.max("at").over(along), F.lit(0))  # the last filled shelf up to the listing's own
+    around = marks.withColumn("nearest", nearest).where("asked").select(
+        *kind, "shelf", F.explode(F.sequence(F.col("nearest") - k - 1, F.col("nearest") + k + 2)).alias("at"))
+    offers = around.join(shelves.drop("shelf"), [*kind, "at"]).groupBy(*kind, "shelf") \
+        .agg(F.flatten(F.collect_list("sales")).alias("sales"))
+
+    by_gap = F.transform("sales", lambda s: F.struct(
+        F.round(F.abs(F.col("total_area") - s.total_area), 2).alias("area_gap"), s.age, s.sold_id, s.price_per_area))
+    closest = F.slice(F.array_sort(by_gap), 1, k)
+    return unsold.join(offers, [*kind, "shelf"]).select("id", F.posexplode(closest).alias("position", "sale")).select(
+        "id", (F.col("position") + 1).alias("position"), "sale.sold_id", "sale.area_gap", "sale.price_per_area")
+
+
+def realty_comparable_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    return comparable_sales(read_table(spark, base_dir, "flats"), read_table(spark, base_dir, "adverts"))
+
+
 TIME_TO_SELL_SQL = _TRIMMED_CTE + """,
 w AS (SELECT CASE WHEN city = 'Невоград' THEN 'Невоград' ELSE 'Невоградская область' END AS region, days_exposition AS d,
              date_diff('day', first_day_exposition, (SELECT max(first_day_exposition) FROM adverts)) AS watched
@@ -133,3 +180,14 @@ SELECT region, day, count(*) FILTER (WHERE first = day) AS published, count(*) F
        count(*) FILTER (WHERE first <= day) - count(*) FILTER (WHERE gone <= day) AS on_market
 FROM l, d GROUP BY region, day
 """
+
+COMPARABLE_SALES_SQL = _TRIMMED_CTE + """,
+l AS (SELECT * FROM trimmed JOIN adverts USING (id)),
+p AS (SELECT u.id, s.id AS sold_id, round(abs(u.total_area - s.total_area), 2) AS area_gap, s.first_day_exposition AS day,
+             CASE WHEN s.total_area <> 0 THEN s.last_price / s.total_area END AS price_per_area
+      FROM l u JOIN l s ON u.city_id = s.city_id AND u.type_id = s.type_id AND u.rooms = s.rooms
+      WHERE u.days_exposition IS NULL AND s.days_exposition IS NOT NULL)
+SELECT id, row_number() OVER (PARTITION BY id ORDER BY area_gap, day DESC NULLS LAST, sold_id)::INTEGER AS position,
+       sold_id, area_gap, price_per_area
+FROM p QUALIFY position <= 5
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 TABLES = [
     "audition", "content", "trips", "ab_users", "ab_participants", "ab_sessions",
     "ab_purchases", "flats", "adverts", "realty_cities", "startups", "fund_returns",
-    "customer", "nation", "region", "part", "orders", "lineitem", "supplier",
+    "customer", "nation", "region", "part", "orders", "lineitem", "supplier", "events",
 ]
 
 

@@ -1,3 +1,7 @@
+import random
+from datetime import date
+from decimal import ROUND_HALF_UP, Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,3 +55,33 @@ def test_every_listing_gets_an_estimate(spark, odd_dir):
 def test_market_stock_matches_sql(spark, small_dir, odd_dir):
     for folder in (small_dir, odd_dir):
         compare_with_sql(market.realty_market_stock(spark, folder), folder, market.MARKET_STOCK_SQL)
+
+
+def test_comparable_sales_match_sql(spark, small_dir, sf_dir, odd_dir):
+    for folder in (small_dir, sf_dir, odd_dir):
+        compare_with_sql(market.realty_comparable_sales(spark, folder), folder, market.COMPARABLE_SALES_SQL)
+
+
+def test_comparable_sales_with_ties_and_fine_areas(spark, monkeypatch):
+    # areas with three places, so that rounding ties listings of neighbouring shelves
+    monkeypatch.setattr(market, "trimmed_listings", lambda flats: flats)
+    chance = random.Random(5)
+    rows = [(i, "c", "t", chance.choice([1, 1, 1, 2, None]), round(40 + chance.randrange(60) / 1000 + chance.choice([0, 0, 3]), 3),
+             date(2019, 1, 1 + chance.randrange(4)), chance.choice([None, 5.0]), 100.0 * i) for i in range(400)]
+    rows.append((999, "c", "t", 3, 50.0, date(2019, 1, 1), None, 1.0))  # like no other
+    flats = spark.createDataFrame([r[:5] for r in rows], "id long, city_id string, type_id string, rooms int, total_area double")
+    adverts = spark.createDataFrame([(r[0], *r[5:]) for r in rows],
+                                    "id long, first_day_exposition date, days_exposition double, last_price double")
+
+    def gap(a, b):  # areas are doubles: their difference is taken first and then rounded half up
+        return Decimal(repr(abs(a[4] - b[4]))).quantize(Decimal("0.01"), ROUND_HALF_UP)
+
+    expected = {}
+    for own in (r for r in rows if r[6] is None and r[3]):
+        near = sorted((gap(own, r), -r[5].toordinal(), r[0]) for r in rows if r[6] is not None and r[3] == own[3])
+        expected[own[0]] = [(i + 1, s, float(g)) for i, (g, _, s) in enumerate(near[:5])]
+    got = {}
+    for r in market.comparable_sales(flats, adverts).orderBy("id", "position").collect():
+        got.setdefault(r.id, []).append((r.position, r.sold_id, r.area_gap))
+    del expected[999]
+    assert got == expected

@@ -1,7 +1,11 @@
-from datetime import datetime
+import random
+from datetime import datetime, timedelta
+
+import pytest
 
 from marten.plans import library
 from marten.sources.tables import save_tables
+from marten.streaming.periods import set_aside
 
 
 def test_wide_purchases_from_a_namespace(spark, tmp_path):
@@ -18,3 +22,28 @@ def test_wide_purchases_from_a_namespace(spark, tmp_path):
         save_tables(tables, "wide_test", str(tmp_path / folder))
     rows = [(r.player_id, r.game_id) for r in library.owned_games_wide(spark, "wide_test").collect()]
     assert rows == [(4, 10), (1, 14), (1, 10), (1, 13), (2, 14), (2, 10), (2, 13)]
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_reviews_follow_their_log_in_any_order(spark, tmp_path, seed):
+    chance = random.Random(8)
+    day = datetime(2024, 1, 1)
+    log = [(chance.choice([None, *range(40)]), chance.choice([None, 1, 2]), chance.choice([None, 1.0, 5.0]),
+            chance.choice([None, *(day + timedelta(days=d) for d in range(6))]), chance.random() < 0.3) for _ in range(400)]
+    last = {}
+    for review, game, helpful, at, deleted in log:
+        if review is not None and at is not None:
+            rank = (at, deleted, game or 0, helpful or 0.0)
+            last[review] = max(last.get(review, (rank,)), (rank, game, helpful))
+    expected = {(r, game, helpful, rank[0]) for r, (rank, game, helpful) in last.items() if not rank[1]}
+
+    order = random.Random(seed)
+    arriving = order.sample(log, len(log)) + order.sample(log, 100)  # some changes come twice
+    landing, store = str(tmp_path / "landing"), str(tmp_path / "store")
+    schema = "review_id long, game_id long, helpful double, changed_at timestamp_ntz, deleted boolean"
+    for wave in (arriving[:150], arriving[150:]):
+        spark.createDataFrame(wave, schema).repartition(2).write.mode("append").parquet(landing)
+        got = library.sync_reviews(spark, landing, store, parts=3, files_at_once=seed)
+    assert {tuple(r) for r in got.collect()} == expected and got.count() == len(expected)
+    aside = {tuple(r) for r in set_aside(spark, store).collect()}
+    assert aside == {r for r in log if r[0] is None or r[3] is None}
