@@ -1,10 +1,10 @@
 """Packing of tokenized documents into training sequences of fixed length.
 
-Pieces of documents are dealt into groups, and each group is packed by best-fit
-decreasing.  Dual-feasible functions give a lower bound on the sequences that
-any packing of the group needs; a group that meets its bound is certified and
-left alone.  The pieces of the other groups' unfilled sequences are dealt anew
-and packed again, for as long as that saves sequences.
+Pieces of documents are dealt into groups with the same mix of lengths, each packed
+by best-fit decreasing.  Full sequences are final.  The pieces of the others, from all
+groups, are dealt anew and packed again, for as long as that saves sequences.
+Dual-feasible functions give a lower bound on the sequences that any packing needs;
+once the sequences left meet it, they are certified and stay.
 """
 
 from __future__ import annotations
@@ -61,16 +61,20 @@ def tokenized_pieces(
 
 
 def lower_bound(lengths: np.ndarray, capacity: int) -> int:
-    """Sequences that any packing of ``lengths`` needs at least, by dual-feasible functions.
+    """Sequences that any packing of ``lengths`` needs at least."""
+    return counted_bound(np.bincount(lengths, minlength=capacity + 1), capacity)
+
+
+def counted_bound(count: np.ndarray, capacity: int) -> int:
+    """Sequences that any packing needs at least, by dual-feasible functions.
+
+    ``count`` holds the number of pieces of each length from 0 to ``capacity``.
 
     Two families are used.  The first drops lengths under a limit and counts
     those over the capacity less that limit as whole sequences; the second
     rounds every length down to a multiple of 1/k of a sequence, k + 1 being
     the number of such parts the capacity is divided into.
     """
-    if not len(lengths):
-        return 0
-    count = np.bincount(lengths, minlength=capacity + 1)
     number = np.concatenate(([0], np.cumsum(count)))  # number[i]: lengths under i
     total = np.concatenate(([0], np.cumsum(count * np.arange(capacity + 1))))
     limit = np.arange(capacity // 2 + 1)
@@ -113,7 +117,7 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
 
 
 def _filler(turn: int, capacity: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Packs one group and marks the rows whose place is final."""
+    """Packs one group and marks the rows of full sequences, whose place is final."""
 
     def fill(rows: pd.DataFrame) -> pd.DataFrame:
         lengths = rows["length"].to_numpy()
@@ -121,13 +125,31 @@ def _filler(turn: int, capacity: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
         full = np.bincount(bins, weights=lengths, minlength=used) == capacity
         rows["sequence_id"] = (turn << 56) + (int(rows["pack_group"].iloc[0]) << 24) + bins
         rows["offset"] = offsets
-        rows["settled"] = full[bins] | (used == lower_bound(lengths, capacity))
+        rows["settled"] = full[bins]
         return rows.drop(columns="pack_group")
 
     return fill
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_PIECES, rounds: int = 4) -> DataFrame:
+def _dealt(pieces: DataFrame, groups: int) -> DataFrame:
+    """Add ``pack_group``, dealing the pieces one by one in order of length so that all groups get the same mix."""
+    own = pieces.columns
+    # equal lengths are spread by a hash; the full order makes a repeated task deal alike
+    order = ["length", F.xxhash64(*own), *[c for c in own if c != "length"]]
+    in_order = pieces.repartitionByRange("length", F.xxhash64(*own)).sortWithinPartitions(*order)
+    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) + F.spark_partition_id()
+    return in_order.withColumn("pack_group", F.pmod(place, F.lit(groups)).cast("long"))
+
+
+def _certified(rest: DataFrame, used: int, capacity: int) -> bool:
+    """Whether no packing of ``rest`` needs fewer than ``used`` sequences."""
+    count = np.zeros(capacity + 1, dtype=np.int64)
+    for row in rest.groupBy("length").count().collect():  # no more rows than the capacity
+        count[row["length"]] = row["count"]
+    return used <= counted_bound(count, capacity)
+
+
+def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length`` from 1 to ``capacity``.
 
     Sequences are filled from offset 0 without gaps.  ``pieces`` should be a
@@ -138,28 +160,25 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_
     schema = pieces.schema.simpleString()[len("struct<") : -1]
     kept: list[DataFrame] = []
     rest = pieces.withColumns({"sequence_id": F.lit(None).cast("long"), "offset": F.lit(None).cast("long")})
-    before = None
-    for turn in range(rounds):
-        n = rest.count()
-        if not n:
-            break
-        groups = math.ceil(n / group_pieces)
-
-        dealt = rest.select(*own).withColumn(
-            "pack_group", F.pmod(F.xxhash64(*own, F.lit(turn)), F.lit(groups)).cast("long")
-        )
+    left, before, turn = rest.count(), None, 0
+    while left:
+        groups = math.ceil(left / group_pieces)
         packed = stored(
-            dealt.groupBy("pack_group").applyInPandas(_filler(turn, capacity), f"{schema},sequence_id:bigint,offset:bigint,settled:boolean"),
+            _dealt(rest.select(*own), groups).groupBy("pack_group").applyInPandas(
+                _filler(turn, capacity), f"{schema},sequence_id:bigint,offset:bigint,settled:boolean"
+            ),
             "packing",
         )
-        used = packed.select("sequence_id").distinct().count()
-        if before is not None and used >= before:
+        totals = packed.groupBy("settled").agg(F.count(F.lit(1)).alias("pieces"), F.count_if(F.col("offset") == 0).alias("sequences"))
+        found = {row.settled: row for row in totals.collect()}
+        if before is not None and sum(row.sequences for row in found.values()) >= before:
             break  # dealing the pieces anew saved nothing: the earlier places stand
         kept.append(packed.where("settled").drop("settled"))
         rest = packed.where("NOT settled").drop("settled")
-        before = rest.select("sequence_id").distinct().count()
-        if groups == 1:
+        left, before = (found[False].pieces, found[False].sequences) if False in found else (0, 0)
+        if groups == 1 or _certified(rest, before, capacity):
             break
+        turn += 1
     for part in kept:
         rest = rest.unionByName(part)
     return rest
@@ -171,5 +190,9 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Tokenize and pack ``docs`` (columns ``doc_id`` and ``text``)."""
+    """Tokenize and pack ``docs`` (columns ``doc_id`` and ``text``; others are ignored).
+
+    NULL and empty texts are packed as their closing id alone.  Rows that share an
+    id are packed each by itself, and an empty table gives an empty result.
+    """
     return pack(stored(tokenized_pieces(docs, tokenizer_dir=tokenizer_dir), "pieces"))

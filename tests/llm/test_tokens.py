@@ -98,7 +98,7 @@ def test_packing_over_many_groups(spark):
     assert sorted(packed["piece"]) == list(range(5_000))
     check_places(packed, 100)
     _, _, alone = packing.best_fit(np.array(lengths), 100)
-    assert packed["sequence_id"].nunique() <= alone * 1.03
+    assert packed["sequence_id"].nunique() <= alone + 1
     assert packing.pack(pieces.limit(0)).count() == 0
 
 
