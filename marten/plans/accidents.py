@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marten.operators.outliers import box_stats_many, long_tail
 from marten.operators.phik import phik_matrix
+from marten.session import spread
 
 ACCIDENT_COLUMNS = ("id", "datetime", "category", "weather", "light", "road_conditions",
                     "participants_count", "injured_count")
@@ -36,23 +37,30 @@ def clean_names(df: DataFrame, prefix: str = "properties.") -> DataFrame:
 
 
 def prepare(accidents: DataFrame, participants: DataFrame) -> DataFrame:
-    """Left-join accidents to participants on id, drop exact repeats, truncate the time to the day."""
-    a = clean_names(accidents)
+    """Left-join accidents to participants on id, drop exact repeats, truncate the time to the day.
+
+    Both tables are dealt out by id in the same way, so neither the join nor the
+    search for repeats moves rows again.
+    """
+    a = clean_names(accidents).select(*ACCIDENT_COLUMNS)
     p = clean_names(participants).select("id", *PARTICIPANT_COLUMNS)
-    j = a.select(*ACCIDENT_COLUMNS).join(p, "id", "left").distinct()
+    rows = a.count() + p.count()
+    j = spread(a, "id", rows=rows).join(spread(p, "id", rows=rows), "id", "left").distinct()
     return j.withColumn("datetime", F.date_trunc("day", F.col("datetime")).cast("timestamp_ntz")) \
         .select(*ACCIDENT_COLUMNS, *PARTICIPANT_COLUMNS)
 
 
 def weather_matrix(prepared: DataFrame) -> DataFrame:
     """Distinct accidents per (weather, category), the long form of the crosstab."""
-    return prepared.filter(F.col("weather").isNotNull() & F.col("category").isNotNull()) \
+    known = prepared.filter(F.col("weather").isNotNull() & F.col("category").isNotNull())
+    return spread(known.select("id", "weather", "category"), "id") \
         .groupBy("weather", "category").agg(F.count_distinct("id").alias("accidents"))
 
 
 def light_gender(prepared: DataFrame) -> DataFrame:
     """For drivers: distinct accidents per (light, gender) and the gender share within each light."""
-    g = prepared.filter((F.col("role") == DRIVER) & F.col("light").isNotNull() & F.col("gender").isNotNull()) \
+    drivers = prepared.filter((F.col("role") == DRIVER) & F.col("light").isNotNull() & F.col("gender").isNotNull())
+    g = spread(drivers.select("id", "light", "gender"), "id") \
         .groupBy("light", "gender").agg(F.count_distinct("id").alias("accidents"))
     return g.withColumn("share", F.col("accidents") / F.sum("accidents").over(Window.partitionBy("light")))
 
