@@ -71,7 +71,8 @@ def injury_compare(prepared: DataFrame, dims: Sequence[str] = COMPARE_DIMENSIONS
         .otherwise(F.lit("injured"))
     stack = F.stack(F.lit(len(dims)), *[x for d in dims for x in (F.lit(d), F.col(d).cast("string"))]) \
         .alias("dimension", "value")
-    long = prepared.select(side.alias("side"), "id", stack)
+    rows = spread(prepared.select(*dict.fromkeys(["id", "health_status", *dims])), "id")
+    long = rows.select(side.alias("side"), "id", stack)
     return long_tail(long, ["side", "dimension"], "value", "id", min_pct).select("side", "dimension", "value", "pct")
 
 

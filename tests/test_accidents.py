@@ -32,3 +32,11 @@ def test_light_gender_counts_in_tasks_of_bounded_size(spark, small_tasks):
     got = accidents.light_gender(prepared(spark))
     assert dealt_by_id(got) == ROWS / 100
     assert [tuple(r) for r in got.collect()] == [("dusk", "x", ROWS / 2, 1.0)]
+
+
+def test_injury_compare_counts_in_tasks_of_bounded_size(spark, small_tasks):
+    got = accidents.injury_compare(prepared(spark))
+    assert dealt_by_id(got) == ROWS / 100
+    assert {(r.side, r.dimension, r.value): r.pct for r in got.collect()} == {
+        ("injured", "weather", "rain"): 100, ("injured", "light", "dusk"): 100, ("injured", "gender", "x"): 100,
+        ("injured", "category", "fall"): 100, ("injured", "road_conditions", "wet"): 100}
