@@ -40,3 +40,21 @@ def test_injury_compare_counts_in_tasks_of_bounded_size(spark, small_tasks):
     assert {(r.side, r.dimension, r.value): r.pct for r in got.collect()} == {
         ("injured", "weather", "rain"): 100, ("injured", "light", "dusk"): 100, ("injured", "gender", "x"): 100,
         ("injured", "category", "fall"): 100, ("injured", "road_conditions", "wet"): 100}
+
+
+def raw_tables(spark):
+    """Made-up accidents, and two equal participants for each but the last half."""
+    info = spark.range(ROWS).select(
+        "id", F.lit("2024-05-01 13:00:00").alias("datetime"), F.lit("fall").alias("category"),
+        F.lit("rain").alias("weather"), F.lit("dusk").alias("light"), F.lit("wet").alias("road_conditions"),
+        F.lit(2).alias("participants_count"), (F.col("id") % 5).cast("int").alias("injured_count"))
+    people = spark.range(ROWS).select(
+        F.floor(F.col("id") / 2).alias("id"), F.lit("driver").alias("role"), F.lit("x").alias("gender"),
+        F.lit("hurt").alias("health_status"), F.lit(3.0).alias("years_of_driving_experience"))
+    return info, people
+
+
+def test_prepare_joins_in_tasks_of_bounded_size(spark, small_tasks):
+    got = accidents.prepare(*raw_tables(spark))
+    assert dealt_by_id(got) == 2 * ROWS / 100
+    assert got.count() == ROWS and got.where("role is null").count() == ROWS / 2
