@@ -58,3 +58,11 @@ def test_prepare_joins_in_tasks_of_bounded_size(spark, small_tasks):
     got = accidents.prepare(*raw_tables(spark))
     assert dealt_by_id(got) == 2 * ROWS / 100
     assert got.count() == ROWS and got.where("role is null").count() == ROWS / 2
+
+
+def test_box_stats_start_from_tasks_of_bounded_size(spark, small_tasks):
+    table = accidents.prepare(*raw_tables(spark))
+    assert dealt_by_id(table) == 2 * ROWS / 100
+    stats = {r.column_name: r for r in accidents.count_box_stats(table).collect()}
+    assert [stats["injured_count"][c] for c in ("q1", "q3", "whisker_low", "whisker_high", "above")] == [1, 3, 0, 4, 0]
+    assert stats["participants_count"].iqr == 0
