@@ -2,7 +2,9 @@ import random
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from marten import session
 from marten.plans import library
 from marten.sources.tables import save_tables
 from marten.streaming.periods import set_aside
@@ -47,3 +49,11 @@ def test_reviews_follow_their_log_in_any_order(spark, tmp_path, seed):
     assert {tuple(r) for r in got.collect()} == expected and got.count() == len(expected)
     aside = {tuple(r) for r in set_aside(spark, store).collect()}
     assert aside == {r for r in log if r[0] is None or r[3] is None}
+
+
+def test_stored_tables_can_be_read_in_small_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    (tmp_path / "input").write_text("1")
+    table = session.stored_table(spark, "numbers", [str(tmp_path)], lambda: spark.range(0, 1050, 1, 1))
+    per_file = table.groupBy(F.input_file_name()).count().agg(F.count("*"), F.max("count"), F.sum("count")).first()
+    assert tuple(per_file) == (11, 100, 1050)
